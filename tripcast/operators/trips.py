@@ -30,7 +30,8 @@ def current_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     the shuffle.  Only ``columns`` (default: all raw columns) travel through
     the shuffle.  Output: trip_id, source_month, then ``columns``.
     """
-    columns = [c for c in (columns or RAW_TRIP_COLUMNS) if c not in ("trip_id", "source_month")]
+    columns = [c for c in (RAW_TRIP_COLUMNS if columns is None else columns)
+               if c not in ("trip_id", "source_month")]
     best = F.max(F.struct(F.col("source_month"), *[F.col(c) for c in columns])).alias("_best")
     return (raw.filter(F.col("trip_id").isNotNull())
             .groupBy("trip_id").agg(best)

@@ -342,3 +342,60 @@ def run_city_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_weather_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_reports.weather_description_counts(_payloads(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- tables and ids
+
+
+def run_read_zones_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None,
+                        table: str = "zones", num_partitions: int = 4) -> DataFrame:
+    """Write the zone lookup to a database table, then read it back in parallel id ranges.
+
+    Without ``url`` an in-memory database private to this process is used.
+    """
+    from tripcast.sinks.jdbc import write_jdbc_table
+    from tripcast.sources.jdbc import read_jdbc_table
+    from tripcast.streaming.jobs import embedded_jdbc_url
+    url = url or embedded_jdbc_url()
+    write_jdbc_table(_zones(spark, tables_dir), url, table)
+    return read_jdbc_table(spark, url, table, partition_column="zone_id",
+                           num_partitions=num_partitions) \
+        .select("zone_id", "borough", "zone_name", "service_zone")
+
+
+def run_upsert_trip_fact(spark: SparkSession, tables_dir: str, month: str = "2023-07") -> DataFrame:
+    """Build the fact from months before ``month``, merge ``month`` into it, read it back."""
+    from tripcast.plans.fact_merge import merge_month, read_fact, write_fact
+    raw = _trips(spark, tables_dir, ["trip_id", "source_month", *FACT_INPUT_COLUMNS])
+    zones = _zones(spark, tables_dir)
+    path = new_work_dir(spark, "fact-merge") + "/fact_taxi_trips"
+    write_fact(build_trip_fact(raw.filter(F.col("source_month") < month), zones), path)
+    merge_month(spark, path, raw.filter(F.col("source_month") == month), zones)
+    return read_fact(spark, path)
+
+
+def run_assign_dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number every landed line after the largest loaded weather id, in arrival order."""
+    from tripcast.operators.ids import assign_dense_ids
+    from tripcast.streaming.weather import LINE_ORDER, largest_id
+    lines = read_table(spark, tables_dir, "weather_lines").select("file_name", "landed_at", "line")
+    offset = largest_id(_weather(spark, tables_dir))
+    return assign_dense_ids(lines, LINE_ORDER, offset)
+
+
+def run_refresh_marts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One daily refresh over the tables; returns rows per written relation."""
+    from tripcast.plans.refresh import refresh_marts
+    from tripcast.streaming.weather import landed_line_table_stream
+    lines = landed_line_table_stream(spark, tables_dir, file_glob="weather_lines.parquet")
+    return refresh_marts(spark, read_all_trip_columns(spark, _trips_path(tables_dir)),
+                         _zones(spark, tables_dir), _customers(spark, tables_dir), lines,
+                         _weather(spark, tables_dir), work_dir or new_work_dir(spark, "refresh"))
+
+
+def run_trip_duration_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out trips with actual and predicted duration from a boosted-tree model."""
+    from tripcast.plans.duration_model import fit_and_score
+    cur = _current(spark, tables_dir, ["tpep_pickup_datetime", "tpep_dropoff_datetime",
+                                       "pickup_location_id", "payment_type", "trip_distance"])
+    return fit_and_score(cur)
