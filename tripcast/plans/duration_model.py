@@ -69,9 +69,10 @@ def fit_and_score(current: DataFrame, test_share: int = 20, max_iter: int = 30,
 
 def error_summary(scored: DataFrame) -> DataFrame:
     """Held-out MAE and median absolute error of the model and of a constant median guess."""
-    med = scored.agg(F.percentile_approx("trip_duration", 0.5).alias("m"))
-    return scored.agg(
+    med = scored.agg(F.percentile_approx("trip_duration", 0.5).alias("m")).scalar()
+    with_base = scored.withColumn("_base_error", F.abs(F.col("trip_duration") - med))
+    return with_base.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("abs_error").alias("mae"),
         F.percentile_approx("abs_error", 0.5).alias("median_abs_error"),
-        F.avg(F.abs(F.col("trip_duration") - med.scalar())).alias("baseline_mae"))
+        F.avg("_base_error").alias("baseline_mae"))
