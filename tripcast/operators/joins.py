@@ -31,16 +31,28 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
 
 def fanout_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 salt_buckets: int = 64, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                salt_source: str | None = None) -> DataFrame:
+                salt_source: str | None = None, matches_per_task: int = 8,
+                max_partitions: int = 20_000) -> DataFrame:
     """Inner equi-join on a low-cardinality key where each key matches many rows.
 
     With few distinct keys a shuffle join would send each key to one task.  A
-    small right side is broadcast, so no shuffle happens at all.  A large one
-    is replicated over ``salt_buckets`` salts while each left row takes one
-    salt from a hash of ``salt_source``, so every key is split across as many
-    tasks.  Both plans return the same rows.
+    small right side is broadcast, so the join itself moves nothing.  Each left
+    row then yields up to m rows (m = most matches of one key), so the left side
+    is first spread over about m / ``matches_per_task`` times as many
+    partitions, keeping every task's output near the size of a normal one;
+    otherwise a left side that adaptive execution packed into a few partitions
+    would emit the whole fan-out from a few tasks.  A large right side is
+    replicated over ``salt_buckets`` salts while each left row takes one salt
+    from a hash of ``salt_source``, so every key is split across as many tasks.
+    All plans return the same rows.
     """
     if fits_broadcast(right, max_rows):
+        most = right.groupBy(right_key).count().agg(F.max("count")).first()[0] or 0
+        spread = -(-most // matches_per_task)
+        if spread > 1:
+            parts = min(max_partitions, left.rdd.getNumPartitions() * spread)
+            key = F.col(salt_source) if salt_source else F.col(left_key)
+            left = left.repartition(parts, key)
         return left.join(F.broadcast(right), left[left_key] == right[right_key], "inner")
     src = F.col(salt_source) if salt_source else F.monotonically_increasing_id()
     salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(src), F.lit(salt_buckets)))

@@ -151,16 +151,23 @@ def line_record_columns(v: Column) -> list[Column]:
 
 
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_v`` (the parsed line) and ``line_status`` ('blank', 'bad', 'ok')."""
+    """Add ``line_status`` ('blank', 'bad', 'ok') and the 14 record fields in one projection.
+
+    The JSON text is parsed once; the fields of lines that are not 'ok' are
+    not meaningful and are dropped by ``line_records``.  Persist the result
+    when several outputs read it, so the parse runs once.
+    """
     text = F.col(line)
-    return (lines.withColumn("_v", parse_json_object(text))
-            .withColumn("line_status", line_status(text, F.col("_v"))))
+    parsed = lines.withColumn("_v", parse_json_object(text))
+    v = F.col("_v")
+    return parsed.select(*lines.columns, line_status(text, v).alias("line_status"),
+                         *line_record_columns(v))
 
 
 def line_records(classified: DataFrame, keep: list[str]) -> DataFrame:
     """Loadable lines of a classified frame as ``keep`` columns plus the 14 fields."""
     return (classified.filter(F.col("line_status") == "ok")
-            .select(*keep, *line_record_columns(F.col("_v"))))
+            .select(*keep, *WEATHER_FIELDS))
 
 
 def quarantined_lines(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:

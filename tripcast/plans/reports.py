@@ -218,12 +218,16 @@ def customer_trip_coverage(current: DataFrame, customers: DataFrame) -> DataFram
 
 
 def approx_distinct_customers_by_month(current: DataFrame, customers: DataFrame,
-                                       rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per monthly file."""
+                                       lg_k: int = 16) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct customers per monthly file.
+
+    At lg_k 16 the relative standard error is about 0.4%.  Months whose
+    current trips have no customer give 0.
+    """
     c = customers.select("trip_id", "customer_id")
     joined = current.select("trip_id", "source_month").join(c, "trip_id", "left")
-    return joined.groupBy("source_month").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+    est = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)), F.lit(0))
+    return joined.groupBy("source_month").agg(est.cast("double").alias("est_customers"))
 
 
 def trip_duration_quantiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
