@@ -29,33 +29,44 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
     return facts.join(side, on, how)
 
 
+def estimated_join_rows(left: DataFrame, right: DataFrame, left_key: str,
+                        right_key: str) -> int:
+    """Exact size of an inner equi-join: the sum over keys of left rows times right rows.
+
+    Both sides are reduced to one row per key first (partial aggregates), so
+    only two small histograms meet.
+    """
+    lh = left.groupBy(F.col(left_key).alias("_k")).agg(F.count(F.lit(1)).alias("_l"))
+    rh = right.groupBy(F.col(right_key).alias("_k")).agg(F.count(F.lit(1)).alias("_r"))
+    total = lh.join(F.broadcast(rh), "_k").agg(F.sum(F.col("_l") * F.col("_r"))).first()[0]
+    return int(total or 0)
+
+
 def fanout_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 salt_buckets: int = 64, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                salt_source: str | None = None, matches_per_task: int = 8,
-                max_partitions: int = 20_000) -> DataFrame:
+                salt_source: str | None = None, rows_per_task: int = 1_000_000,
+                max_partitions: int = 100_000) -> DataFrame:
     """Inner equi-join on a low-cardinality key where each key matches many rows.
 
     With few distinct keys a shuffle join would send each key to one task.  A
-    small right side is broadcast, so the join itself moves nothing.  Each left
-    row then yields up to m rows (m = most matches of one key), so the left side
-    is first spread over about m / ``matches_per_task`` times as many
-    partitions, keeping every task's output near the size of a normal one;
-    otherwise a left side that adaptive execution packed into a few partitions
-    would emit the whole fan-out from a few tasks.  A large right side is
-    replicated over ``salt_buckets`` salts while each left row takes one salt
-    from a hash of ``salt_source``, so every key is split across as many tasks.
-    All plans return the same rows.
+    small right side is broadcast, so the join itself moves nothing; but every
+    left row then yields many rows, and a left side that adaptive execution
+    packed into a few partitions would emit the whole fan-out from a few
+    tasks.  So the output size is computed first from two key histograms, and
+    the left side is spread over enough partitions for about ``rows_per_task``
+    output rows each.  A large right side is replicated over ``salt_buckets``
+    salts while each left row takes one salt from a hash of ``salt_source``,
+    so every key is split across as many tasks.  All plans return the same rows.
     """
+    key = F.col(salt_source) if salt_source else F.col(left_key)
     if fits_broadcast(right, max_rows):
-        most = right.groupBy(right_key).count().agg(F.max("count")).first()[0] or 0
-        spread = -(-most // matches_per_task)
-        if spread > 1:
-            parts = min(max_partitions, left.rdd.getNumPartitions() * spread)
-            key = F.col(salt_source) if salt_source else F.col(left_key)
+        total = estimated_join_rows(left, right, left_key, right_key)
+        if total > rows_per_task:
+            floor = left.sparkSession.sparkContext.defaultParallelism
+            parts = min(max_partitions, max(floor, -(-total // rows_per_task)))
             left = left.repartition(parts, key)
         return left.join(F.broadcast(right), left[left_key] == right[right_key], "inner")
-    src = F.col(salt_source) if salt_source else F.monotonically_increasing_id()
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(src), F.lit(salt_buckets)))
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salt_buckets)))
     salted_right = right.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     joined = salted_left.join(

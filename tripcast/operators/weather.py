@@ -41,6 +41,19 @@ def _get(v: Column, path: str, type_name: str) -> Column:
     return F.try_variant_get(v, path, type_name)
 
 
+def select_where(df: DataFrame, condition: Column, columns: list[Column | str]) -> DataFrame:
+    """``df.filter(condition).select(columns)`` that keeps the JSON parse single.
+
+    A plain filter above the parse would be pushed below it with the parse
+    expression substituted into the condition, so every field test would parse
+    the text again.  Selecting through a zero-or-one element array generator
+    keeps the condition above the parsed column.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    rows = F.filter(F.array(F.struct(*cols)), lambda _: condition)
+    return df.select(F.inline(rows))
+
+
 def parse_json_object(text: Column) -> Column:
     """VARIANT of a text holding one JSON object; null for anything else."""
     v = F.try_parse_json(text)
@@ -91,16 +104,16 @@ def payload_records(payloads: DataFrame, keep: list[str] | None = None) -> DataF
     """Valid payloads flattened to ``keep`` columns (default poll_id) plus the 14 fields."""
     keep = ["poll_id"] if keep is None else keep
     c = classify_payloads(payloads)
-    return (c.filter(F.col("reject_reason").isNull())
-            .select(*keep, *payload_record_columns(F.col("_v"))))
+    return select_where(c, F.col("reject_reason").isNull(),
+                        [*keep, *payload_record_columns(F.col("_v"))])
 
 
 def payload_rejects(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Invalid payloads with ``keep`` columns (default poll_id, status_code) and the reason."""
     keep = ["poll_id", "status_code"] if keep is None else keep
     c = classify_payloads(payloads)
-    return (c.filter(F.col("reject_reason").isNotNull())
-            .select(*keep, F.col("reject_reason").alias("reason")))
+    return select_where(c, F.col("reject_reason").isNotNull(),
+                        [*keep, F.col("reject_reason").alias("reason")])
 
 
 def payload_observation_date(v: Column) -> Column:
@@ -166,14 +179,13 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def line_records(classified: DataFrame, keep: list[str]) -> DataFrame:
     """Loadable lines of a classified frame as ``keep`` columns plus the 14 fields."""
-    return (classified.filter(F.col("line_status") == "ok")
-            .select(*keep, *WEATHER_FIELDS))
+    return select_where(classified, F.col("line_status") == "ok", [*keep, *WEATHER_FIELDS])
 
 
 def quarantined_lines(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lines that are neither blank nor loadable, unchanged with their origin."""
     keep = keep or ["file_name", "landed_at", "line"]
-    return classified.filter(F.col("line_status") == "bad").select(*keep)
+    return select_where(classified, F.col("line_status") == "bad", keep)
 
 
 # ---------------------------------------------------------------------------
