@@ -399,3 +399,22 @@ def run_trip_duration_regression(spark: SparkSession, tables_dir: str) -> DataFr
     cur = _current(spark, tables_dir, ["tpep_pickup_datetime", "tpep_dropoff_datetime",
                                        "pickup_location_id", "payment_type", "trip_distance"])
     return fit_and_score(cur)
+
+
+# --------------------------------------------------------------------------- feed health
+
+
+def run_trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips re-sent in a later monthly file, with the change of their total."""
+    return reports.trip_corrections(_trips(spark, tables_dir,
+                                           ["trip_id", "source_month", "total_amount"]))
+
+
+def run_late_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather files landed more than a day after their run stamp."""
+    return weather_reports.late_weather_files(read_table(spark, tables_dir, "weather_lines"))
+
+
+def run_weather_line_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather lines landed again in later files."""
+    return weather_reports.weather_line_replays(read_table(spark, tables_dir, "weather_lines"))

@@ -258,3 +258,25 @@ def fact_candidates(raw: DataFrame, zones: DataFrame) -> DataFrame:
                           distance_category().alias("distance_category"),
                           payment_label().alias("payment_type"))
     return attach_zone_name(labelled, zones)
+
+
+def trip_corrections(raw: DataFrame) -> DataFrame:
+    """Trip ids delivered in more than one monthly file, with how their total changed.
+
+    One row per non-null trip_id seen in at least two distinct source months:
+    the first and latest month, the number of months, the mean total_amount of
+    the rows of the first and of the latest month, and the change between them.
+    Rows are first reduced per (trip, month), then per trip: two partial
+    aggregates, so a trip id repeated across many rows folds map-side.
+    """
+    per_month = (raw.filter(F.col("trip_id").isNotNull())
+                 .groupBy("trip_id", "source_month")
+                 .agg(F.avg("total_amount").alias("_total")))
+    per_trip = per_month.groupBy("trip_id").agg(
+        F.min("source_month").alias("first_month"),
+        F.max("source_month").alias("latest_month"),
+        F.count(F.lit(1)).alias("months"),
+        F.min_by("_total", "source_month").alias("first_total"),
+        F.max_by("_total", "source_month").alias("latest_total"))
+    return (per_trip.filter(F.col("months") >= 2)
+            .withColumn("total_change", F.col("latest_total") - F.col("first_total")))
