@@ -192,10 +192,16 @@ def unmatched_zone_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def customer_data_orphans(customers: DataFrame, raw: DataFrame) -> DataFrame:
-    """Customer rows whose trip id is null or carried by no raw trip, unchanged."""
+    """Customer rows whose trip id is null or carried by no raw trip, unchanged.
+
+    Rows with a null trip id are orphans by definition and bypass the join, so
+    a mass of them is never hashed into one shuffle partition.
+    """
+    cols = ["trip_id", "customer_id", "passenger_count", "total_spent"]
     trip_ids = raw.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct()
-    return customers.join(trip_ids, "trip_id", "left_anti") \
-        .select("trip_id", "customer_id", "passenger_count", "total_spent")
+    keyed = customers.filter(F.col("trip_id").isNotNull()) \
+        .join(trip_ids, "trip_id", "left_anti").select(*cols)
+    return keyed.unionByName(customers.filter(F.col("trip_id").isNull()).select(*cols))
 
 
 def customer_monthly_spend(current: DataFrame, customers: DataFrame) -> DataFrame:
