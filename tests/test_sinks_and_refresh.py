@@ -97,3 +97,29 @@ def test_duration_model_beats_a_constant_guess(spark, data_dir):
     scored = fit_and_score(cur, max_iter=10, max_depth=4)
     s = error_summary(scored.filter(F.col("trip_duration").between(1, 6 * 3600))).first()
     assert s.n > 1000 and s.mae < 0.8 * s.baseline_mae
+
+
+def test_snapshot_files_and_source_tables(spark, scratch):
+    import os
+    from tripcast.sinks.lake import register_view
+    from tripcast.sources import read_source_table
+    from tripcast.sources.weather import read_snapshot_files
+    os.makedirs(scratch + "/snaps", exist_ok=True)
+    # a made-up snapshot file in the older pretty-printed layout
+    with open(scratch + "/snaps/weather_data_20250416_142643.json", "w", encoding="utf-8") as f:
+        f.write('{\n    "Description_Temps": "couvert",\n    "Temperature": 7.75,\n'
+                '    "Precipitations_1h_mm_per_h)": 0\n}\n')
+    got = read_snapshot_files(spark, scratch + "/snaps").collect()
+    assert len(got) == 1 and got[0].file_name == "weather_data_20250416_142643.json"
+    assert got[0].description_temps == "couvert" and got[0].precipitations_1h_mm_per_h == 0.0
+    register_view(spark.range(3), "some_model")
+    assert read_source_table(spark, "some_model").count() == 3
+
+
+def test_customer_join_keeps_unmatched_trips(spark, data_dir):
+    from tripcast.plans.marts import join_customers
+    tables = f"{data_dir}/sf0.001"
+    fact = jobs._fact(spark, tables)
+    joined = join_customers(fact, jobs._customers(spark, tables))
+    assert joined.columns[-3:] == ["customer_id", "passenger_count", "total_spent"]
+    assert joined.select("trip_id").distinct().count() == fact.count()

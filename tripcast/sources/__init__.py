@@ -13,3 +13,8 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_source_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table or view by its logical name, as models select from each other."""
+    return spark.table(name)
