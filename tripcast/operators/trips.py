@@ -38,7 +38,7 @@ def current_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
             .select("trip_id", "_best.source_month", *[f"_best.{c}" for c in columns]))
 
 
-def enrichment_columns(df: DataFrame) -> dict:
+def enrichment_columns() -> dict:
     """The derived trip columns, as expressions over raw trip columns."""
     return {
         "payment_type": payment_label(F.col("payment_type")),
@@ -57,7 +57,7 @@ def enrich_trips(raw: DataFrame) -> DataFrame:
     which becomes its label and moves after them with the derived columns.
     One projection, so it stays inside whole-stage code generation.
     """
-    derived = enrichment_columns(raw)
+    derived = enrichment_columns()
     passthrough = [c for c in raw.columns if c not in derived]
     return raw.select(*passthrough, *[expr.alias(name) for name, expr in derived.items()])
 
