@@ -56,3 +56,12 @@ def test_native_rules_equal_python_rules(spark, data_dir):
         payment_label().alias("c"), pay_udf(F.col("payment_type")).alias("d"),
     ).filter(~F.col("a").eqNullSafe(F.col("b")) | ~F.col("c").eqNullSafe(F.col("d")))
     assert diff.count() == 0
+
+
+def test_scale_conf_sizes_partitions():
+    from tripcast.session import scale_conf
+    big = scale_conf(100 * 10**12, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) > 300_000
+    small = scale_conf(10**6, 8, executor_memory_bytes=1 << 30)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(small["spark.sql.files.maxPartitionBytes"]) == 64 << 20

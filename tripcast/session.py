@@ -66,3 +66,27 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20,
+               executor_memory_bytes: int | None = None) -> dict[str, str]:
+    """Settings that keep partitions a spill-friendly size for a given input.
+
+    Shuffle partitions are set so that the largest shuffle (about the input
+    size) lands near ``target_partition_bytes`` per partition, and never
+    below twice the cores; adaptive execution then coalesces small shuffles
+    and splits skewed ones.  Scan splits stay at 128 MiB unless executors are
+    small, in which case they shrink so that a few splits fit in memory at once.
+    """
+    partitions = max(2 * total_cores, -(-int(input_bytes) // target_partition_bytes))
+    split = 128 << 20
+    if executor_memory_bytes:
+        split = max(32 << 20, min(split, executor_memory_bytes // 16))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
