@@ -10,22 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast.operators import quality
+from tripcast.operators.ids import assign_dense_ids
 from tripcast.operators.trips import (FACT_INPUT_COLUMNS, attach_zone_name, build_trip_fact,
                                       current_trips, dedupe_exact_rows, enrich_trips, stg_taxi)
 from tripcast.operators.weather import payload_records, payload_rejects, snapshot_records
 from tripcast.plans import marts, reports, weather_reports
-from tripcast.schemas import FACT_COLUMNS, FACT_TRIPS, RAW_TRIP_COLUMNS, RAW_TRIPS
+from tripcast.plans.fact_merge import merge_month, read_fact, write_fact
+from tripcast.plans.refresh import refresh_marts
+from tripcast.schemas import FACT_COLUMNS, FACT_TRIPS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER_RECORD
 from tripcast.session import new_work_dir
+from tripcast.sinks.jdbc import write_jdbc_table
 from tripcast.sinks.lake import (create_table_if_absent, land_monthly_trips, materialize_table,
                                  read_landed_trips, register_view, write_json_lines)
-from tripcast.sources import read_table
+from tripcast.sources import read_table, table_path
+from tripcast.sources.jdbc import read_jdbc_table
 from tripcast.sources.trips import read_all_trip_columns, read_raw_trips
+from tripcast.streaming.jobs import embedded_jdbc_url
+from tripcast.streaming.weather import LINE_ORDER, landed_line_table_stream, largest_id
 
 
 def _trips(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    from tripcast.sources import table_path
     return read_raw_trips(spark, table_path(tables_dir, "taxi_trips"), columns or RAW_TRIP_COLUMNS)
 
 
@@ -60,7 +67,6 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_read_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips with the used columns checked and typed."""
-    from tripcast.sources import table_path
     return read_raw_trips(spark, table_path(tables_dir, "taxi_trips"))
 
 
@@ -129,7 +135,6 @@ def run_land_monthly_trips(spark: SparkSession, tables_dir: str,
 
 
 def _trips_path(tables_dir: str) -> str:
-    from tripcast.sources import table_path
     return table_path(tables_dir, "taxi_trips")
 
 
@@ -318,8 +323,6 @@ def run_reject_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_extract_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten valid payloads, land them as JSON Lines and rejects as Parquet; read back."""
-    from tripcast.schemas import WEATHER_RECORD
-    from pyspark.sql import types as T
     payloads = _payloads(spark, tables_dir)
     work = new_work_dir(spark, "extract")
     folder = write_json_lines(payload_records(payloads), work + "/weather_records")
@@ -353,9 +356,6 @@ def run_read_zones_jdbc(spark: SparkSession, tables_dir: str, url: str | None =
 
     Without ``url`` an in-memory database private to this process is used.
     """
-    from tripcast.sinks.jdbc import write_jdbc_table
-    from tripcast.sources.jdbc import read_jdbc_table
-    from tripcast.streaming.jobs import embedded_jdbc_url
     url = url or embedded_jdbc_url()
     write_jdbc_table(_zones(spark, tables_dir), url, table)
     return read_jdbc_table(spark, url, table, partition_column="zone_id",
@@ -365,7 +365,6 @@ def run_read_zones_jdbc(spark: SparkSession, tables_dir: str, url: str | None =
 
 def run_upsert_trip_fact(spark: SparkSession, tables_dir: str, month: str = "2023-07") -> DataFrame:
     """Build the fact from months before ``month``, merge ``month`` into it, read it back."""
-    from tripcast.plans.fact_merge import merge_month, read_fact, write_fact
     raw = _trips(spark, tables_dir, ["trip_id", "source_month", *FACT_INPUT_COLUMNS])
     zones = _zones(spark, tables_dir)
     path = new_work_dir(spark, "fact-merge") + "/fact_taxi_trips"
@@ -376,8 +375,6 @@ def run_upsert_trip_fact(spark: SparkSession, tables_dir: str, month: str = "202
 
 def run_assign_dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number every landed line after the largest loaded weather id, in arrival order."""
-    from tripcast.operators.ids import assign_dense_ids
-    from tripcast.streaming.weather import LINE_ORDER, largest_id
     lines = read_table(spark, tables_dir, "weather_lines").select("file_name", "landed_at", "line")
     offset = largest_id(_weather(spark, tables_dir))
     return assign_dense_ids(lines, LINE_ORDER, offset)
@@ -385,8 +382,6 @@ def run_assign_dense_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_refresh_marts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """One daily refresh over the tables; returns rows per written relation."""
-    from tripcast.plans.refresh import refresh_marts
-    from tripcast.streaming.weather import landed_line_table_stream
     lines = landed_line_table_stream(spark, tables_dir, file_glob="weather_lines.parquet")
     return refresh_marts(spark, read_all_trip_columns(spark, _trips_path(tables_dir)),
                          _zones(spark, tables_dir), _customers(spark, tables_dir), lines,
