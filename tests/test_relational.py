@@ -38,7 +38,7 @@ def test_table_contract_finds_planted_violations(spark):
 
 
 def test_native_rules_equal_python_rules(spark, data_dir):
-    def reference_distance_rule(d):
+    def python_distance_rule(d):
         if d is None:
             return None
         if d <= 2:
@@ -49,7 +49,7 @@ def test_native_rules_equal_python_rules(spark, data_dir):
 
     names = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Disputed"}
     trips = read_table(spark, f"{data_dir}/odd", "taxi_trips")
-    band_udf = python_scalar_udf(reference_distance_rule)
+    band_udf = python_scalar_udf(python_distance_rule)
     pay_udf = python_scalar_udf(lambda c: names.get(c, "Unknown"))
     diff = trips.select(
         distance_category().alias("a"), band_udf(F.col("trip_distance")).alias("b"),

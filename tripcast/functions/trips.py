@@ -15,7 +15,7 @@ PAYMENT_LABELS = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Disputed"}
 UNKNOWN_PAYMENT = "Unknown"
 
 # Distance bands: upper bounds (inclusive) and labels, then the open top band.
-# The labels say km although the meter records miles; they are kept as published.
+# The labels say km although the meter records miles; downstream reports rely on them.
 DISTANCE_BANDS = [(2.0, "0-2 km"), (5.0, "2-5 km")]
 TOP_DISTANCE_BAND = ">5 km"
 
