@@ -123,3 +123,12 @@ def test_customer_join_keeps_unmatched_trips(spark, data_dir):
     joined = join_customers(fact, jobs._customers(spark, tables))
     assert joined.columns[-3:] == ["customer_id", "passenger_count", "total_spent"]
     assert joined.select("trip_id").distinct().count() == fact.count()
+
+
+def test_backfill_landing_with_clustered_files(spark, data_dir, scratch):
+    raw = read_table(spark, f"{data_dir}/sf0.001", "taxi_trips")
+    land_monthly_trips(raw, scratch + "/lake", files_per_month=2)
+    assert _same(read_landed_trips(spark, scratch + "/lake", RAW_TRIPS), raw)
+    months = raw.select("source_month").distinct().count()
+    files = glob.glob(scratch + "/lake/source_month=*/*.parquet")
+    assert len(files) <= 2 * months

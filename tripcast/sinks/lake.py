@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def land_monthly_trips(trips: DataFrame, path: str, month_column: str = "source_month") -> None:
+def land_monthly_trips(trips: DataFrame, path: str, month_column: str = "source_month",
+                       files_per_month: int | None = None) -> None:
     """Land trip rows partitioned by the monthly file they came in.
 
     Dynamic partition overwrite replaces exactly the months present in
@@ -16,7 +18,16 @@ def land_monthly_trips(trips: DataFrame, path: str, month_column: str = "source_
     gives the same table as landing it once.  Rows are written as they are,
     repeats and nulls included.  The month column labels the file, not each
     row's pickup month.
+
+    A delivery normally holds one month, so each task writes one file.  When
+    a backfill lands many months at once, every task would open a file per
+    month it holds; ``files_per_month`` then clusters rows by month and a hash
+    bucket first (one shuffle), so each month is written by about that many
+    tasks instead.
     """
+    if files_per_month:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in trips.columns]), F.lit(files_per_month))
+        trips = trips.repartition(F.col(month_column), bucket)
     (trips.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(month_column)
