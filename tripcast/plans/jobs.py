@@ -169,88 +169,105 @@ def run_check_fact_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_unmatched_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows per role and location whose zone id is null or not in the lookup."""
     raw = _trips(spark, tables_dir, ["pickup_location_id", "dropoff_location_id"])
     return reports.unmatched_zone_trips(raw, _zones(spark, tables_dir))
 
 
 def run_customer_data_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows whose trip id no raw trip carries."""
     return reports.customer_data_orphans(_customers(spark, tables_dir),
                                          _trips(spark, tables_dir, ["trip_id"]))
 
 
 def run_daily_zone_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips, fares and tips per pickup date and pickup zone."""
     cur = _current(spark, tables_dir, ["tpep_pickup_datetime", "pickup_location_id",
                                        "fare_amount", "tip_amount"])
     return reports.daily_zone_trips(cur)
 
 
 def run_monthly_revenue_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips and revenue per pickup month and pickup borough."""
     cur = _current(spark, tables_dir, ["tpep_pickup_datetime", "pickup_location_id",
                                        "total_amount"])
     return reports.monthly_revenue_by_borough(cur, _zones(spark, tables_dir))
 
 
 def run_hourly_demand_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips and mean duration per weekday and pickup hour."""
     cur = _current(spark, tables_dir, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
     return reports.hourly_demand_by_weekday(cur)
 
 
 def run_od_zone_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips, mean distance and mean total per pickup and drop-off zone pair."""
     cur = _current(spark, tables_dir, ["pickup_location_id", "dropoff_location_id",
                                        "trip_distance", "total_amount"])
     return reports.od_zone_matrix(cur)
 
 
 def run_top_pickup_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest pickup zones by current trips, ties at the cut kept."""
     cur = _current(spark, tables_dir, ["pickup_location_id"])
     return reports.top_pickup_zones(cur, _zones(spark, tables_dir), k)
 
 
 def run_payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current trips per payment label in each monthly file."""
     return reports.payment_mix_by_month(_current(spark, tables_dir, ["payment_type"]))
 
 
 def run_tip_ratio_by_payment_and_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean tip ratio per payment label and distance band."""
     cur = _current(spark, tables_dir, ["payment_type", "trip_distance", "tip_amount",
                                        "fare_amount"])
     return reports.tip_ratio_by_payment_and_distance(cur)
 
 
 def run_fare_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips with an implausible fare, total, duration or distance."""
     cur = _current(spark, tables_dir, ["fare_amount", "total_amount", "tpep_pickup_datetime",
                                        "tpep_dropoff_datetime", "trip_distance"])
     return reports.fare_anomalies(cur)
 
 
 def run_payment_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips per payment label."""
     return reports.payment_label_counts(_current(spark, tables_dir, ["payment_type"]))
 
 
 def run_distance_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current trips per distance band."""
     return reports.distance_category_counts(_current(spark, tables_dir, ["trip_distance"]))
 
 
 def run_customer_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined trips and spend per customer and monthly file."""
     return reports.customer_monthly_spend(_current(spark, tables_dir, []),
                                           _customers(spark, tables_dir))
 
 
 def run_customer_trip_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current trips per monthly file that have customer data."""
     return reports.customer_trip_coverage(_current(spark, tables_dir, []),
                                           _customers(spark, tables_dir))
 
 
 def run_approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct customers per monthly file."""
     return reports.approx_distinct_customers_by_month(_current(spark, tables_dir, []),
                                                       _customers(spark, tables_dir))
 
 
 def run_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 duration per pickup hour."""
     cur = _current(spark, tables_dir, ["tpep_pickup_datetime", "tpep_dropoff_datetime"])
     return reports.trip_duration_quantiles(cur)
 
 
 def run_approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimates of distinct zone names and pickup locations."""
     cur = _current(spark, tables_dir, ["pickup_location_id"])
     return marts.approx_distinct_locations(attach_zone_name(cur, _zones(spark, tables_dir)))
 
@@ -264,34 +281,41 @@ def run_trip_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_count_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct zone names and pickup locations over the fact."""
     return marts.count_distinct_locations(_fact(spark, tables_dir))
 
 
 def run_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, spend and mean tip ratio per customer."""
     return marts.customer_totals(_fact(spark, tables_dir), _customers(spark, tables_dir))
 
 
 def run_high_value_customers(spark: SparkSession, tables_dir: str,
                              min_trips: int = marts.MIN_TRIPS, min_spent: float = marts.MIN_SPENT,
                              min_avg_tip: float = marts.MIN_AVG_TIP) -> DataFrame:
+    """Customers above the trip, spend and tip-ratio thresholds."""
     totals = marts.customer_totals(_fact(spark, tables_dir), _customers(spark, tables_dir))
     return marts.high_value_customers(totals, min_trips, min_spent, min_avg_tip)
 
 
 def run_trip_weather_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact trip paired with every weather row of its sunrise hour."""
     return marts.trip_weather_join(_fact(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def run_trip_summary_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts and means per pickup hour and description (double join)."""
     return marts.trip_summary_per_hour(_fact(spark, tables_dir), _weather(spark, tables_dir))
 
 
 def run_trip_summary_per_hour_single_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts and means per pickup hour and description (single join)."""
     return marts.trip_summary_per_hour(_fact(spark, tables_dir), _weather(spark, tables_dir),
                                        rejoin=False)
 
 
 def run_rain_vs_dry_trip_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs, trips and mean tip ratio per pickup hour for rainy and dry weather."""
     return marts.rain_vs_dry_trip_stats(_fact(spark, tables_dir), _weather(spark, tables_dir))
 
 
@@ -299,18 +323,22 @@ def run_rain_vs_dry_trip_stats(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_stg_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging view over the weather table, registered as ``stg_weather``."""
     return register_view(weather_reports.stg_weather(_weather(spark, tables_dir)), "stg_weather")
 
 
 def run_check_weather_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key, description length and time-format rules of the weather table."""
     return weather_reports.weather_contract(_weather(spark, tables_dir))
 
 
 def run_dim_weather_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather rows loaded more than once under different ids."""
     return weather_reports.dim_weather_replays(_weather(spark, tables_dir))
 
 
 def run_read_weather_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older pretty-printed snapshots as 14-field records."""
     return snapshot_records(read_table(spark, tables_dir, "weather_snapshots"))
 
 
@@ -332,18 +360,22 @@ def run_extract_weather_records(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_weather_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected payloads per city and reason, with the city's share."""
     return weather_reports.weather_reject_summary(_payloads(spark, tables_dir))
 
 
 def run_daily_weather_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One weather record per city and UTC day: the day's first valid poll."""
     return weather_reports.daily_weather_from_payloads(_payloads(spark, tables_dir))
 
 
 def run_city_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily polls and min, max and mean temperature per city."""
     return weather_reports.city_daily_temperature(_payloads(spark, tables_dir))
 
 
 def run_weather_description_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid polls per city and weather description."""
     return weather_reports.weather_description_counts(_payloads(spark, tables_dir))
 
 
