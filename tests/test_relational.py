@@ -65,3 +65,10 @@ def test_scale_conf_sizes_partitions():
     small = scale_conf(10**6, 8, executor_memory_bytes=1 << 30)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(small["spark.sql.files.maxPartitionBytes"]) == 64 << 20
+
+
+def test_command_line_lists_every_job():
+    from tripcast.__main__ import available_jobs
+    names = available_jobs()
+    assert {"trip_metrics", "refresh_marts", "stream_weather_to_table", "read_zones_jdbc"} <= set(names)
+    assert "until_drained" not in names
