@@ -18,13 +18,12 @@ from tripcast.operators.trips import (FACT_INPUT_COLUMNS, attach_zone_name, buil
                                       current_trips, dedupe_exact_rows, enrich_trips, stg_taxi)
 from tripcast.operators.weather import payload_records, payload_rejects, snapshot_records
 from tripcast.plans import marts, reports, weather_reports
-from tripcast.plans.fact_merge import merge_month, read_fact, write_fact
+from tripcast.plans.fact_merge import create_fact_if_absent, merge_month, read_fact, write_fact
 from tripcast.plans.refresh import refresh_marts
-from tripcast.schemas import FACT_COLUMNS, FACT_TRIPS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER_RECORD
+from tripcast.schemas import FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER_RECORD
 from tripcast.session import new_work_dir
 from tripcast.sinks.jdbc import write_jdbc_table
-from tripcast.sinks.lake import (create_table_if_absent, land_monthly_trips, materialize_table,
-                                 read_landed_trips, register_view, write_json_lines)
+from tripcast.sinks.lake import (land_monthly_trips, read_landed_trips, register_view, write_json_lines)
 from tripcast.sources import read_table, table_path
 from tripcast.sources.jdbc import read_jdbc_table
 from tripcast.sources.trips import read_all_trip_columns, read_raw_trips
@@ -139,11 +138,15 @@ def _trips_path(tables_dir: str) -> str:
 
 
 def run_load_trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the fact table if absent, write the fact, and read it back."""
+    """Create the fact table if absent, write the fact, and read it back.
+
+    The table is stored in trip-id ranges so that later monthly merges rewrite
+    only the ranges they touch.
+    """
     path = new_work_dir(spark, "fact") + "/fact_taxi_trips"
-    create_table_if_absent(spark, path, FACT_TRIPS)
-    materialize_table(_fact(spark, tables_dir), path)
-    return spark.read.schema(FACT_TRIPS).parquet(path)
+    create_fact_if_absent(spark, path)
+    write_fact(_fact(spark, tables_dir), path)
+    return read_fact(spark, path)
 
 
 def run_stg_taxi(spark: SparkSession, tables_dir: str) -> DataFrame:
