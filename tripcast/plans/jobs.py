@@ -23,7 +23,8 @@ from tripcast.plans.refresh import refresh_marts
 from tripcast.schemas import FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER_RECORD
 from tripcast.session import new_work_dir
 from tripcast.sinks.jdbc import write_jdbc_table
-from tripcast.sinks.lake import (land_monthly_trips, read_landed_trips, register_view, write_json_lines)
+from tripcast.sinks.lake import (land_monthly_trips, read_landed_trips, register_view,
+                                 write_json_lines)
 from tripcast.sources import read_table, table_path
 from tripcast.sources.jdbc import read_jdbc_table
 from tripcast.sources.trips import read_all_trip_columns, read_raw_trips
