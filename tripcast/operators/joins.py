@@ -45,7 +45,7 @@ def estimated_join_rows(left: DataFrame, right: DataFrame, left_key: str,
 def fanout_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 salt_buckets: int = 64, max_rows: int = DEFAULT_BROADCAST_ROWS,
                 salt_source: str | None = None, rows_per_task: int = 1_000_000,
-                max_partitions: int = 100_000) -> DataFrame:
+                max_partitions: int = 100_000, size_from: DataFrame | None = None) -> DataFrame:
     """Inner equi-join on a low-cardinality key where each key matches many rows.
 
     With few distinct keys a shuffle join would send each key to one task.  A
@@ -57,10 +57,15 @@ def fanout_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     output rows each.  A large right side is replicated over ``salt_buckets``
     salts while each left row takes one salt from a hash of ``salt_source``,
     so every key is split across as many tasks.  All plans return the same rows.
+
+    ``size_from`` may name a cheaper frame whose ``left_key`` counts bound the
+    left side's (for example the raw rows a de-duplicated side comes from), so
+    sizing does not recompute an expensive left side.
     """
     key = F.col(salt_source) if salt_source else F.col(left_key)
     if fits_broadcast(right, max_rows):
-        total = estimated_join_rows(left, right, left_key, right_key)
+        sizing = left if size_from is None else size_from
+        total = estimated_join_rows(sizing, right, left_key, right_key)
         if total > rows_per_task:
             floor = left.sparkSession.sparkContext.defaultParallelism
             parts = min(max_partitions, max(floor, -(-total // rows_per_task)))

@@ -304,7 +304,10 @@ def run_high_value_customers(spark: SparkSession, tables_dir: str,
 
 def run_trip_weather_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fact trip paired with every weather row of its sunrise hour."""
-    return marts.trip_weather_join(_fact(spark, tables_dir), _weather(spark, tables_dir))
+    raw = _trips(spark, tables_dir, ["trip_id", "tpep_pickup_datetime"])
+    hours = raw.filter(F.col("trip_id").isNotNull()).select(
+        F.hour("tpep_pickup_datetime").cast("int").alias("pickup_hour"))
+    return marts.trip_weather_join(_fact(spark, tables_dir), _weather(spark, tables_dir), hours)
 
 
 def run_trip_summary_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
