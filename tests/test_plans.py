@@ -70,3 +70,12 @@ def test_top_zones_keep_ties(spark, k):
                  for r in top_pickup_zones(cur, zones, k).collect())
     full = [(1, 1, "a", 5), (1, 2, "b", 5), (3, 3, None, 3), (3, 4, None, 3), (5, 5, None, 1)]
     assert got == [r for r in full if r[0] <= k]
+
+
+def test_range_count_follows_rows(spark):
+    from tripcast.operators.ids import range_count
+    floor = min(spark.sparkContext.defaultParallelism, 64)
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_count(spark, 10) == min(ceiling, floor)
+    assert range_count(spark, 10**12) == ceiling
+    assert range_count(spark, 5_000_000, rows_per_range=1_000_000) == min(ceiling, max(floor, 5))
