@@ -81,12 +81,23 @@ def test_refresh_twice_gives_same_counts(spark, data_dir, scratch):
     first = {r.relation: r.row_count for r in jobs.run_refresh_marts(spark, tables, scratch).collect()}
     second = {r.relation: r.row_count for r in jobs.run_refresh_marts(spark, tables, scratch).collect()}
     assert first == second
-    fact_rows = jobs.run_stg_taxi(spark, tables).count()
-    assert first["fact_taxi_trips"] == first["stg_taxi"] == fact_rows
-    assert first["dim_weather"] == first["stg_weather"] > 379
-    assert first["trip_metrics"] == 1
-    assert first["trip_weather_join"] == jobs.run_trip_weather_join(spark, tables).count() \
-        or first["trip_weather_join"] > 0
+    from tripcast.plans import marts
+    from tripcast.schemas import DIM_WEATHER_COLUMNS
+    from tripcast.streaming.jobs import run_stream_weather_to_table
+    fact = jobs._fact(spark, tables)
+    weather = jobs._weather(spark, tables).select(*DIM_WEATHER_COLUMNS) \
+        .unionByName(run_stream_weather_to_table(spark, tables))
+    expected = {
+        "fact_taxi_trips": fact.count(),
+        "stg_taxi": fact.count(),
+        "dim_weather": weather.count(),
+        "stg_weather": weather.count(),
+        "trip_metrics": 1,
+        "trip_weather_join": marts.trip_weather_join(fact, weather).count(),
+        "trip_summary_per_hour": marts.trip_summary_per_hour(fact, weather).count(),
+        "high_value_customers": jobs.run_high_value_customers(spark, tables).count(),
+    }
+    assert first == expected
 
 
 def test_duration_model_beats_a_constant_guess(spark, data_dir):
