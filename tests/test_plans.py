@@ -79,3 +79,26 @@ def test_range_count_follows_rows(spark):
     assert range_count(spark, 10) == min(ceiling, floor)
     assert range_count(spark, 10**12) == ceiling
     assert range_count(spark, 5_000_000, rows_per_range=1_000_000) == min(ceiling, max(floor, 5))
+
+
+def test_lookup_join_without_broadcast_gives_same_rows(spark, data_dir):
+    from tripcast.operators.joins import lookup_join
+    tables = f"{data_dir}/odd"
+    trips = read_table(spark, tables, "taxi_trips").select("trip_id", "pickup_location_id")
+    zones = read_table(spark, tables, "taxi_zones").select(F.col("zone_id"), "zone_name")
+    cond = trips["pickup_location_id"] == zones["zone_id"]
+    small = lookup_join(trips, zones, cond)
+    large = lookup_join(trips, zones, cond, max_rows=0)
+    assert "BroadcastHashJoin" not in _plan(large)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+    assert large.count() == trips.count()
+
+
+def test_estimated_join_rows_is_exact(spark, data_dir):
+    from tripcast.operators.joins import estimated_join_rows
+    from tripcast.plans import marts
+    tables = f"{data_dir}/sf0.001"
+    fact = jobs._fact(spark, tables)
+    w = marts.with_sunrise_hour(jobs._weather(spark, tables))
+    est = estimated_join_rows(fact, w, "pickup_hour", "sunrise_hour")
+    assert est == fact.join(w, fact["pickup_hour"] == w["sunrise_hour"]).count()
