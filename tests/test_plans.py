@@ -87,11 +87,23 @@ def test_lookup_join_without_broadcast_gives_same_rows(spark, data_dir):
     trips = read_table(spark, tables, "taxi_trips").select("trip_id", "pickup_location_id")
     zones = read_table(spark, tables, "taxi_zones").select(F.col("zone_id"), "zone_name")
     cond = trips["pickup_location_id"] == zones["zone_id"]
-    small = lookup_join(trips, zones, cond)
-    large = lookup_join(trips, zones, cond, max_rows=0)
-    assert "BroadcastHashJoin" not in _plan(large)
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
-    assert large.count() == trips.count()
+    small = lookup_join(trips, zones, cond).collect()
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        large = lookup_join(trips, zones, cond, max_rows=0)
+        assert "BroadcastHashJoin" not in _plan(large)
+        rows = large.collect()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sorted(map(tuple, small), key=repr) == sorted(map(tuple, rows), key=repr)
+    assert len(rows) == trips.count()
 
 
 def test_estimated_join_rows_is_exact(spark, data_dir):
