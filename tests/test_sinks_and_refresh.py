@@ -143,3 +143,16 @@ def test_backfill_landing_with_clustered_files(spark, data_dir, scratch):
     months = raw.select("source_month").distinct().count()
     files = glob.glob(scratch + "/lake/source_month=*/*.parquet")
     assert len(files) <= 2 * months
+
+
+def test_validation_splits_rows_in_one_table(spark, data_dir):
+    import os
+    from tripcast.plans.jobs import run_validate_raw_trips
+    tables = f"{data_dir}/odd"
+    got = run_validate_raw_trips(spark, tables)
+    raw = read_table(spark, tables, "taxi_trips")
+    assert got.count() == raw.count()
+    assert got.filter("valid").filter(F.size("reasons") > 0).count() == 0
+    assert got.filter(~F.col("valid")).filter(F.size("reasons") == 0).count() == 0
+    path = got.inputFiles()[0].split("/valid=")[0].removeprefix("file:")
+    assert sorted(os.listdir(path)) == ["_SUCCESS", "valid=false", "valid=true"]

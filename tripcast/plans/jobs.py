@@ -109,19 +109,20 @@ def run_late_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_validate_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate raw rows, write clean and quarantined rows, and return both read back."""
+    """Validate raw rows, write clean and quarantined rows, and return both read back.
+
+    One pass over the raw rows writes a table partitioned by ``valid``: its
+    ``valid=true`` partition is the clean trip table (raw columns) and its
+    ``valid=false`` partition the quarantine (raw columns plus reasons).
+    """
     checked = reports.validate_raw_trips(_trips(spark, tables_dir))
-    work = new_work_dir(spark, "validate")
-    raw_cols = RAW_TRIP_COLUMNS
-    checked.filter("valid").select(*raw_cols).write.parquet(work + "/clean_trips")
-    checked.filter(~F.col("valid")).select(*raw_cols, "reasons") \
-        .write.parquet(work + "/quarantined_trips")
-    clean = spark.read.parquet(work + "/clean_trips").select(
-        "trip_id", "source_month", F.lit(True).alias("valid"),
-        F.array().cast("array<string>").alias("reasons"))
-    bad = spark.read.parquet(work + "/quarantined_trips").select(
-        "trip_id", "source_month", F.lit(False).alias("valid"), "reasons")
-    return clean.unionByName(bad)
+    path = new_work_dir(spark, "validate") + "/validated_trips"
+    checked.select(*RAW_TRIP_COLUMNS, "reasons", "valid").write.partitionBy("valid").parquet(path)
+    stored = T.StructType(list(RAW_TRIPS.fields) + [
+        T.StructField("reasons", T.ArrayType(T.StringType())),
+        T.StructField("valid", T.BooleanType())])
+    return spark.read.schema(stored).parquet(path) \
+        .select("trip_id", "source_month", "valid", "reasons")
 
 
 def run_land_monthly_trips(spark: SparkSession, tables_dir: str,
