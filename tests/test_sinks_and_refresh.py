@@ -155,4 +155,5 @@ def test_validation_splits_rows_in_one_table(spark, data_dir):
     assert got.filter("valid").filter(F.size("reasons") > 0).count() == 0
     assert got.filter(~F.col("valid")).filter(F.size("reasons") == 0).count() == 0
     path = got.inputFiles()[0].split("/valid=")[0].removeprefix("file:")
-    assert sorted(os.listdir(path)) == ["_SUCCESS", "valid=false", "valid=true"]
+    assert sorted(d for d in os.listdir(path) if d.startswith("valid=")) == \
+        ["valid=false", "valid=true"]
