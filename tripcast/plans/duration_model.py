@@ -45,8 +45,8 @@ def fit_and_score(current: DataFrame, test_share: int = 20, max_iter: int = 30,
                   max_depth: int = 6, seed: int = 7) -> DataFrame:
     """Train on plausible non-held-out trips and score every held-out trip.
 
-    Output: trip_id, trip_duration (actual seconds), predicted_duration,
-    abs_error.
+    Output: trip_id, trip_duration (actual whole seconds), predicted_duration
+    and abs_error (seconds, doubles).
     """
     feats = duration_features(current).withColumn("_test", is_held_out(test_share))
     train = feats.filter(~F.col("_test") & (F.col("trip_duration") > 0)
@@ -62,7 +62,7 @@ def fit_and_score(current: DataFrame, test_share: int = 20, max_iter: int = 30,
     ])
     model = pipeline.fit(train)
     scored = model.transform(test)
-    return scored.select("trip_id", "trip_duration",
+    return scored.select("trip_id", F.col("trip_duration").cast("bigint").alias("trip_duration"),
                          F.col("prediction").alias("predicted_duration"),
                          F.abs(F.col("prediction") - F.col("trip_duration")).alias("abs_error"))
 
