@@ -16,11 +16,13 @@ from tripcast.operators import quality
 from tripcast.operators.ids import assign_dense_ids
 from tripcast.operators.trips import (FACT_INPUT_COLUMNS, attach_zone_name, build_trip_fact,
                                       current_trips, dedupe_exact_rows, enrich_trips, stg_taxi)
-from tripcast.operators.weather import payload_records, payload_rejects, snapshot_records
+from tripcast.operators.weather import (classify_payloads, payload_record_columns,
+                                        payload_rejects, snapshot_records)
 from tripcast.plans import marts, reports, weather_reports
 from tripcast.plans.fact_merge import create_fact_if_absent, merge_month, read_fact, write_fact
 from tripcast.plans.refresh import refresh_marts
-from tripcast.schemas import FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER_RECORD
+from tripcast.schemas import (FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER_FIELDS,
+                              WEATHER_RECORD)
 from tripcast.session import new_work_dir
 from tripcast.sinks.jdbc import write_jdbc_table
 from tripcast.sinks.lake import (land_monthly_trips, read_landed_trips, register_view,
@@ -358,11 +360,24 @@ def run_reject_weather_payloads(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_extract_weather_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flatten valid payloads, land them as JSON Lines and rejects as Parquet; read back."""
-    payloads = _payloads(spark, tables_dir)
-    work = new_work_dir(spark, "extract")
-    folder = write_json_lines(payload_records(payloads), work + "/weather_records")
-    payload_rejects(payloads).write.parquet(work + "/weather_rejects")
+    """Flatten valid payloads, land them as JSON Lines and rejects as Parquet; read back.
+
+    The payloads are parsed and classified once and kept for the two writes,
+    so valid plus rejected rows come from one pass over the input.
+    """
+    classified = classify_payloads(_payloads(spark, tables_dir)).select(
+        "poll_id", "status_code", "reject_reason", *payload_record_columns(F.col("_v")))
+    classified = classified.persist()
+    try:
+        work = new_work_dir(spark, "extract")
+        records = classified.filter(F.col("reject_reason").isNull()) \
+            .select("poll_id", *WEATHER_FIELDS)
+        folder = write_json_lines(records, work + "/weather_records")
+        classified.filter(F.col("reject_reason").isNotNull()) \
+            .select("poll_id", "status_code", F.col("reject_reason").alias("reason")) \
+            .write.parquet(work + "/weather_rejects")
+    finally:
+        classified.unpersist()
     schema = T.StructType([T.StructField("poll_id", T.LongType())] + list(WEATHER_RECORD.fields))
     return spark.read.schema(schema).json(folder)
 
