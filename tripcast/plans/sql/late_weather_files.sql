@@ -6,7 +6,8 @@ WITH f AS (
                  THEN timezone('UTC', strptime(substr(file_name, 14, 15), '%Y%m%d_%H%M%S')) END AS run_stamp
   FROM f
 )
-SELECT file_name, run_stamp, landed_at, lines,
+SELECT file_name, run_stamp AT TIME ZONE 'UTC' AS run_stamp,
+       landed_at AT TIME ZONE 'UTC' AS landed_at, lines,
        (epoch_us(landed_at) - epoch_us(run_stamp)) / 3.6e9 AS delay_hours
 FROM s
 WHERE (epoch_us(landed_at) - epoch_us(run_stamp)) / 3.6e9 > 24

@@ -19,5 +19,5 @@ WITH l AS (
     AND coalesce(json_type(j, '$.heure_coucher_soleil') IN ('VARCHAR', 'NULL'), true) AS ok
   FROM l
 )
-SELECT file_name, landed_at, line FROM k
+SELECT file_name, landed_at AT TIME ZONE 'UTC' AS landed_at, line FROM k
 WHERE NOT (line IS NULL OR regexp_full_match(line, '\s*')) AND NOT ok
