@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcast.operators.weather import payload_records, payload_rejects
-from tripcast.schemas import WEATHER_PAYLOADS, WEATHER_RECORD
+from tripcast.operators.weather import classify_payloads, payload_record_columns
+from tripcast.schemas import WEATHER_FIELDS, WEATHER_PAYLOADS, WEATHER_RECORD
 from tripcast.sinks.lake import create_table_if_absent
 
 _BATCH = T.StructField("load_batch", T.LongType())
@@ -51,12 +51,19 @@ class PayloadSink:
         create_table_if_absent(spark, rejects_path, REJECT_SCHEMA, partition_by=["load_batch"])
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch = batch_df.persist()
+        # Parse and classify each payload once; both outputs read the kept result.
+        classified = classify_payloads(batch_df).select(
+            "poll_id", "status_code", "reject_reason",
+            *payload_record_columns(F.col("_v"))).persist()
         try:
-            _overwrite_batch(payload_records(batch), self.records_path, batch_id)
-            _overwrite_batch(payload_rejects(batch), self.rejects_path, batch_id)
+            records = classified.filter(F.col("reject_reason").isNull()) \
+                .select("poll_id", *WEATHER_FIELDS)
+            rejects = classified.filter(F.col("reject_reason").isNotNull()) \
+                .select("poll_id", "status_code", F.col("reject_reason").alias("reason"))
+            _overwrite_batch(records, self.records_path, batch_id)
+            _overwrite_batch(rejects, self.rejects_path, batch_id)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
 
 def flattened_records(spark: SparkSession, records_path: str) -> DataFrame:
