@@ -57,3 +57,27 @@ def test_top_zones_ranks_are_consistent(spark, data_dir):
     for r in rows:
         assert r.rank == 1 + sum(1 for o in rows if o.trips > r.trips)
     assert max(r.rank for r in rows) <= 10
+
+
+def test_customer_totals_count_every_joined_row(spark, data_dir):
+    tables = f"{data_dir}/{ODD}"
+    fact = jobs._fact(spark, tables)
+    customers = jobs._customers(spark, tables)
+    joined = fact.join(customers.select("trip_id"), "trip_id", "left").count()
+    totals = jobs.run_customer_totals(spark, tables)
+    assert _total(totals, "number_of_trips") == joined
+    assert totals.select("customer_id").distinct().count() == totals.count()
+    high = jobs.run_high_value_customers(spark, tables)
+    assert high.exceptAll(totals).count() == 0
+
+
+def test_reject_summary_matches_the_rejects(spark, data_dir):
+    tables = f"{data_dir}/{ODD}"
+    summary = jobs.run_weather_reject_summary(spark, tables)
+    rejects = jobs.run_reject_weather_payloads(spark, tables)
+    assert _total(summary, "rejected") == rejects.count()
+    for r in summary.groupBy("city_id").agg(F.sum("share").alias("s")).collect():
+        assert 0 < r.s <= 1.0 + 1e-12
+    payloads = jobs._payloads(spark, tables).count()
+    records = jobs.run_extract_weather_records(spark, tables).count()
+    assert records + rejects.count() == payloads
