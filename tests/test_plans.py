@@ -114,3 +114,22 @@ def test_estimated_join_rows_is_exact(spark, data_dir):
     w = marts.with_sunrise_hour(jobs._weather(spark, tables))
     est = estimated_join_rows(fact, w, "pickup_hour", "sunrise_hour")
     assert est == fact.join(w, fact["pickup_hour"] == w["sunrise_hour"]).count()
+
+
+def test_customer_join_reuses_the_fact_partitioning(spark, data_dir):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = _plan(jobs.run_customer_totals(spark, f"{data_dir}/sf0.01"), "simple")
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    initial = plan.split("== Initial Plan ==")[-1] if "Initial Plan" in plan else plan
+    # one shuffle by trip_id per side: the fact's own de-duplication and the customers
+    assert initial.count("Exchange hashpartitioning(trip_id") == 2
+    assert "SortMergeJoin" in initial
