@@ -35,6 +35,7 @@ def test_zone_lookup_is_broadcast_and_scan_pruned(spark, data_dir):
     assert "BroadcastHashJoin" in formatted
     assert "ReadSchema: struct<trip_id:bigint,tpep_pickup_datetime" in formatted
     assert "vendor_id" not in formatted and "airport_fee" not in formatted
+    assert formatted.count("Expand") >= 1 and "PushedFilters: [IsNotNull(trip_id)]" in formatted
 
 
 def test_dense_ids_use_many_partitions(spark):
