@@ -468,3 +468,8 @@ def run_late_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_weather_line_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather lines landed again in later files."""
     return weather_reports.weather_line_replays(read_table(spark, tables_dir, "weather_lines"))
+
+
+def run_check_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key, length, null and white-space rules of the zone lookup."""
+    return reports.zone_lookup_contract(_zones(spark, tables_dir))

@@ -286,3 +286,17 @@ def trip_corrections(raw: DataFrame) -> DataFrame:
         F.max_by("_total", "source_month").alias("latest_total"))
     return (per_trip.filter(F.col("months") >= 2)
             .withColumn("total_change", F.col("latest_total") - F.col("first_total")))
+
+
+def zone_lookup_contract(zones: DataFrame) -> DataFrame:
+    """Rules of the zone lookup that feeds zone names into the fact; one row per rule.
+
+    zone_id_not_null and zone_id_unique as declared keys; zone_name_max_255 for
+    the fact's declared length; zone_name_null and zone_name_untrimmed (leading
+    or trailing white space) for names the fact would carry as they are.
+    """
+    extra = {
+        "zone_name_null": F.col("zone_name").isNull(),
+        "zone_name_untrimmed": F.coalesce(F.col("zone_name").rlike(r"^\s|\s$"), F.lit(False)),
+    }
+    return check_table_contract(zones, "zone_id", {"zone_name": 255}, extra_rules=extra)
