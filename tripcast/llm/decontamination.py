@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -58,7 +59,7 @@ def encode_words(docs: DataFrame, vocabulary: dict[str, int], doc_id: str, text:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = dict(vocabulary)
         for batch in batches:
-            codes = [np.array([known.get(w, -1) for w in _WORD.findall(t.lower())], dtype="<i4")
+            codes = [np.fromiter(map(known.get, _WORD.findall(t.lower()), repeat(-1)), dtype="<i4")
                      .tobytes() for t in batch["text"]]
             yield batch.drop(columns="text").assign(codes=codes)
 
@@ -229,47 +230,61 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     vectors = latent_space(encoded, weights, rank, 2 * stride)
     weighted = (vectors * weights[:, None]).astype(np.float32)
 
-    def unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-    queries = unit(np.stack([weighted[i.codes].sum(axis=0) for i in items])).T.astype(np.float32)
-
+    queries = np.stack([weighted[i.codes].sum(axis=0) for i in items])
+    queries = (queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)).T
+    lengths = np.array([len(i.codes) for i in items])
+    longest, none = int(lengths.max()), len(vocabulary)  # ``none`` fills up shorter rows
+    item_words = np.full((len(items), longest), none)
+    for row, item in zip(item_words, items):
+        row[:len(item.codes)] = item.codes
     least = min(verbatim, reworded)
 
+    def near_passages(codes: pd.Series) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Document, first word, benchmark texts and cosines of each passage close to any."""
+        for first, _, words, chunk, sizes in _passages(codes, stride, used):
+            sums = _sum_by(chunk, weighted[words], int(sizes.sum()))
+            ends = np.cumsum(sizes)
+            follows = np.ones(len(sums), dtype=bool)
+            follows[ends[sizes > 0] - 1] = False  # a document's last part stands alone
+            sums[:-1] += np.where(follows[:-1, None], sums[1:], 0)
+            norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-9)
+            for at in range(0, len(sums), 8192):
+                near = sums[at:at + 8192] @ queries
+                passages, found = np.nonzero(near >= min_cosine * norms[at:at + 8192, None])
+                if not len(passages):
+                    continue
+                cosines = near[passages, found] / norms[at + passages]
+                cuts = np.flatnonzero(np.diff(passages, prepend=-1))
+                own = at + passages[cuts]
+                rows = np.searchsorted(ends, own, side="right")
+                starts = (own - (ends - sizes)[rows]) * stride
+                for row, start, a, b in zip(rows.tolist(), starts.tolist(), cuts.tolist(),
+                                            [*cuts[1:].tolist(), len(found)]):
+                    yield first + row, start, found[a:b], cosines[a:b]
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        here = np.zeros(len(used) + 1, dtype=bool)
+        here = np.zeros(none + 2, dtype=bool)  # the last place is for other words, -1
         for batch in batches:
-            found = []
-            for first, last, codes, chunk, sizes in _passages(batch["codes"], stride, used):
-                sums = _sum_by(chunk, weighted[codes], int(sizes.sum()))
-                ends = np.cumsum(sizes)
-                follows = np.ones(len(sums), dtype=bool)
-                follows[ends[sizes > 0] - 1] = False  # a document's last part stands alone
-                sums[:-1] += np.where(follows[:-1, None], sums[1:], 0)
-                for at in range(0, len(sums), 8192):
-                    near = unit(sums[at:at + 8192]) @ queries
-                    for p, q in zip(*np.nonzero(near >= min_cosine)):
-                        row = int(np.searchsorted(ends, at + p, side="right"))
-                        start = (at + p - (ends[row] - sizes[row])) * stride
-                        found.append((first + row, int(start), int(q), float(near[p, q])))
-            out = []
-            for row, start, q, cosine in found:
-                item, own = items[q], np.frombuffer(batch["codes"].iat[row], dtype="<i4")
-                n = len(item.codes)
-                begin = max(0, start - n)
-                around = own[begin:start + 2 * stride + n]
-                here[around] = True  # -1, any other word, marks the spare last place
-                present = here[item.codes].mean()
+            documents, out = batch["codes"].tolist(), []
+            for row, start, found, cosines in near_passages(batch["codes"]):
+                own = np.frombuffer(documents[row], dtype="<i4")
+                around = own[max(0, start - longest):start + 2 * stride + longest]
+                here[around] = True
+                present = here[item_words[found]].sum(axis=1)
                 here[around] = False
-                if present < least:  # the common subsequence cannot be longer
-                    continue
-                overlap = common_subsequence(item.codes, around) / n
-                if overlap < least:
-                    continue
-                answer = common_subsequence(item.answer, around) / len(item.answer)
-                if overlap >= verbatim or answer >= min_answer:
-                    out.append((batch["doc_id"].iat[row], batch["text_key"].iat[row], item.item_id,
-                                cosine, overlap, answer, begin))
+                # A common subsequence has no more words than are there at all.
+                for k in np.flatnonzero(present >= least * lengths[found] - 1e-9).tolist():
+                    item = items[found[k]]
+                    n = len(item.codes)
+                    begin = max(0, start - n)
+                    around = own[begin:start + 2 * stride + n]
+                    overlap = common_subsequence(item.codes, around) / n
+                    if overlap < least:
+                        continue
+                    answer = common_subsequence(item.answer, around) / len(item.answer)
+                    if overlap >= verbatim or answer >= min_answer:
+                        out.append((batch["doc_id"].iat[row], batch["text_key"].iat[row],
+                                    item.item_id, float(cosines[k]), overlap, answer, begin))
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in LEAKS.split(", ")])
             yield frame.astype({"doc_id": "Int64", "item_id": "Int64"})
 
