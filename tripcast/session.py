@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,20 +34,14 @@ def build_session(master: str | None = None, app_name: str = "tripcast",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared, durable folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a durable, shared location, so a missing setting
-    is an error there.  In local mode, where tests run, a private temporary
-    folder is created and registered when the setting is absent.
+    Where the setting is absent, a folder beside the session's tables is used
+    and registered: the warehouse is shared wherever tables can be.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
-        root = tempfile.mkdtemp(prefix="tripcast-checkpoints-")
+        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
@@ -57,10 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = _join(root, f"tripcast-{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    path = _join(checkpoint_root(spark), f"tripcast-{label}-{uuid.uuid4().hex[:12]}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
