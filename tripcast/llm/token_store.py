@@ -45,8 +45,11 @@ def train_dictionary(docs: DataFrame, vocabulary: str, text: str = "text",
     small the files get.  With too few samples to train on, their ids
     themselves are the dictionary.
     """
-    sample = (docs.select(F.col(text).alias("text")).where(F.length("text") > 0)
-              .orderBy(F.xxhash64("text")).limit(sample_documents))
+    texts = docs.select(F.col(text).alias("text")).where(F.length("text") > 0)
+    # Only hashes are sorted; the texts themselves stay where they are.
+    last = (texts.select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(sample_documents)
+            .agg(F.max("h")).first()[0])
+    sample = texts.where(F.xxhash64("text") <= F.lit(last)).dropDuplicates(["text"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = shared_encoder(vocabulary)

@@ -120,7 +120,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     """A verdict for every page url: its rule's, else its host's by propagation.
 
     A host is a trusted or blocked seed to the share of its pages that rules
-    allow or block.  A host is blocked when its distrust exceeds its trust by
+    allow or block, where an empty path counts as ``/``, and keeps at least that
+    much trust or distrust.  A host is blocked when its distrust exceeds its trust by
     more than ``block_above``, else allowed; so a host that neither rules nor
     links reach is allowed.  A null url, or one without ``://``, has an empty
     host and path, fits no rule and is allowed.  Rows are kept as they are,
@@ -130,9 +131,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
                           url_path(F.col(url)).alias("path"))
     judged = apply_rules(parsed, rules)
     share = lambda action: F.avg(F.when(F.col("action") == action, 1.0).otherwise(0.0))
-    seeds = saved(judged.where("host != ''").groupBy("host").agg(
+    root = F.when(F.col("path") == "", "/").otherwise(F.col("path"))
+    seeds = saved(apply_rules(parsed.withColumn("path", root), rules).where("host != ''").groupBy("host").agg(
         share("allow").alias("trusted"), share("block").alias("blocked")), "url-seeds")
-    ranks = propagate(seeds, host_edges(pages, url, html))
+    ranks = propagate(seeds, host_edges(pages, url, html)).join(seeds, "host", "left").select(
+        "host", F.greatest("trust", "trusted").alias("trust"),
+        F.greatest("distrust", "blocked").alias("distrust"))
     verdict = F.coalesce("action", F.when(
         F.col("distrust") - F.col("trust") > block_above, "block").otherwise("allow"))
     return judged.join(ranks, "host", "left").select(
