@@ -66,21 +66,21 @@ def test_weekday_sunday_is_one(spark):
 def test_epoch_to_utc_text_in_any_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        df = spark.createDataFrame([(1744798492,), (1678588200,), (-1,)], "s bigint")
+        df = spark.createDataFrame([(1700000000,), (1678588200,), (-1,)], "s bigint")
         got = [tuple(r) for r in df.select(wf.utc_datetime_of_epoch("s"),
                                            wf.time_of_day(wf.utc_datetime_of_epoch("s")),
                                            wf.utc_date_of_epoch("s")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got[0] == ("2025-04-16 10:14:52", "10:14:52", dt.date(2025, 4, 16))
+    assert got[0] == ("2023-11-14 22:13:20", "22:13:20", dt.date(2023, 11, 14))
     assert got[1][:2] == ("2023-03-12 02:30:00", "02:30:00")
     assert got[2] == ("1969-12-31 23:59:59", "23:59:59", dt.date(1969, 12, 31))
 
 
 def test_normalize_time(spark):
-    got = _one_col(spark, ["10:14:52", "6:14:52", "25:00:00", "bad", None, "", "23:59:60", "00:00:00"],
+    got = _one_col(spark, ["22:13:20", "6:14:52", "25:00:00", "bad", None, "", "23:59:60", "00:00:00"],
                    "string", wf.normalize_time)
-    assert got == ["10:14:52", None, None, None, None, None, None, "00:00:00"]
+    assert got == ["22:13:20", None, None, None, None, None, None, "00:00:00"]
 
 
 def test_round_half_even_matches_numpy(spark):
@@ -96,8 +96,8 @@ def _payload(**over):
             "main": {"temp": 7.745, "feels_like": 3.16, "humidity": 52, "pressure": 1006,
                      "sea_level": 1006, "grnd_level": 1005},
             "wind": {"speed": 10.29, "deg": 270, "gust": 14.92},
-            "rain": {"1h": 0.5}, "clouds": {"all": 100}, "dt": 1744798492,
-            "sys": {"sunrise": 1744798492, "sunset": 1744846538}}
+            "rain": {"1h": 0.5}, "clouds": {"all": 100}, "dt": 1700000000,
+            "sys": {"sunrise": 1700000000, "sunset": 1700040000}}
     for k, v in over.items():
         if v is ...:
             body.pop(k)
@@ -142,7 +142,7 @@ def test_payload_flattening_defaults(spark):
     assert got[1].description_temps == "couvert"
     assert got[1].temperature == 7.74 and got[1].rafales_vent_m_per_sec == 14.92
     assert got[1].precipitations_1h_mm_per_h == 0.5 and got[1].niveau_mer_hpa == 1006.0
-    assert got[1].heure_lever_soleil == "10:14:52"
+    assert got[1].heure_lever_soleil == "22:13:20"
     assert got[2].precipitations_1h_mm_per_h == 0.0 and got[2].rafales_vent_m_per_sec == 0.0
     assert got[3].rafales_vent_m_per_sec == 0.0 and got[3].niveau_mer_hpa is None
     assert got[3].temperature == 1.01 and str(got[3].temperature_ressentie_c) == "0.0"
@@ -180,7 +180,7 @@ def test_line_status_and_fields(spark):
 def test_snapshot_keys_are_case_sensitive(spark):
     # Made-up snapshot files for the test.
     body = ('{\n "Description_Temps": "couvert",\n "Temperature": 7.75,\n'
-            ' "Precipitations_1h_mm_per_h)": 0.4,\n "Heure_Lever_Soleil": "10:14:52"\n}')
+            ' "Precipitations_1h_mm_per_h)": 0.4,\n "Heure_Lever_Soleil": "22:13:20"\n}')
     other = '{"description_temps": "x", "Precipitations_1h_mm_per_h": 3, "Temperature": null}'
     df = spark.createDataFrame([("s1", body), ("s2", other), ("s3", "not json")],
                                "file_name string, body string")
@@ -189,3 +189,20 @@ def test_snapshot_keys_are_case_sensitive(spark):
     assert got["s1"].precipitations_1h_mm_per_h == 0.4 and got["s1"].humidite_wm is None
     assert got["s2"].description_temps is None and got["s2"].precipitations_1h_mm_per_h is None
     assert got["s3"].temperature is None
+
+
+def test_only_whole_json_objects_parse(spark):
+    from tripcast.operators.weather import parse_json_object
+    # Made-up lines: one good object, then text the parser would stop before.
+    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}',
+             '{"a": 1}]', '{"a": 1}}', '{"a": 1}<html>', '[1]', '1', '']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_json_object(F.col("t")).isNotNull()).collect()]
+    assert got == [True, True] + [False] * 9
+
+
+def test_times_end_where_the_text_ends_and_null_epochs_stay_null(spark):
+    from tripcast.functions.weather import normalize_time, utc_datetime_of_epoch, utc_time_of_epoch
+    row = spark.range(1).select(normalize_time(F.lit("22:13:20\n")), utc_time_of_epoch(F.lit(None)),
+                                utc_datetime_of_epoch(F.lit(None))).first()
+    assert list(row) == [None, None, None]

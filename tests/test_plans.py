@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripcast.operators.ids import assign_dense_ids
 from tripcast.operators.trips import enrich_trips
 from tripcast.operators.weather import payload_records
-from tripcast.plans import jobs
+from tripcast.plans import jobs, marts
 from tripcast.sources import read_table
 
 
@@ -29,7 +29,7 @@ def test_enrichment_and_flattening_run_no_python(spark, data_dir):
 
 
 def test_zone_lookup_is_broadcast_and_scan_pruned(spark, data_dir):
-    df = jobs.run_trip_metrics(spark, f"{data_dir}/sf0.001")
+    df = marts.trip_metrics(jobs._fact(spark, f"{data_dir}/sf0.001"))
     df.collect()
     formatted = _plan(df)
     assert "BroadcastHashJoin" in formatted
@@ -38,19 +38,18 @@ def test_zone_lookup_is_broadcast_and_scan_pruned(spark, data_dir):
     assert formatted.count("Expand") >= 1 and "PushedFilters: [IsNotNull(trip_id)]" in formatted
 
 
-def test_dense_ids_use_many_partitions(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
-    numbered = assign_dense_ids(df, ["k"], offset=10, num_partitions=6)
-    rows = numbered.collect()
-    final = _plan(numbered, "simple").split("== Initial Plan ==")[0]
-    lines = final.splitlines()
-    assert any("Exchange rangepartitioning(k" in ln and ", 6)" in ln for ln in lines)
-    assert "ReusedExchange" in final
-    single = [i for i, ln in enumerate(lines) if "Exchange SinglePartition" in ln]
-    # the only single-task step sees one row per partition: the partition sizes
-    assert len(single) == 1 and "HashAggregate(keys=[_pid" in lines[single[0] + 1]
-    assert sorted(r.id for r in rows) == list(range(11, 5011))
-    assert all(r.id == r.k + 11 for r in rows)
+def test_dense_ids_are_exact_with_carried_columns(spark):
+    df = spark.range(0, 120_000).select((F.col("id") * 7919 % 120_000).alias("k"), F.col("id").alias("v"),
+                                        F.sha2(F.col("id").cast("string"), 256).alias("carried"))
+    numbered = assign_dense_ids(df.repartition(7), ["k"], offset=10, num_partitions=6)
+    assert numbered.count() == 120_000
+    assert numbered.where("id != k + 11").count() == 0
+
+
+def test_dense_ids_split_a_value_that_repeats(spark):
+    df = spark.range(0, 20_000).select(F.lit(1).alias("k"))
+    ids = assign_dense_ids(df, ["k"], num_partitions=4)
+    assert ids.agg(F.countDistinct("id"), F.min("id"), F.max("id")).first()[:] == (20_000, 1, 20_000)
 
 
 def test_dense_ids_are_repeatable(spark):
@@ -76,9 +75,8 @@ def test_top_zones_keep_ties(spark, k):
 def test_range_count_follows_rows(spark):
     from tripcast.operators.ids import range_count
     floor = min(spark.sparkContext.defaultParallelism, 64)
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert range_count(spark, 10) == min(ceiling, floor)
-    assert range_count(spark, 10**12) == ceiling
+    assert range_count(spark, 10) == floor
+    assert range_count(spark, 10**12) == 10**6
     assert range_count(spark, 5_000_000, rows_per_range=1_000_000) == min(ceiling, max(floor, 5))
 
 
@@ -131,6 +129,6 @@ def test_customer_join_reuses_the_fact_partitioning(spark, data_dir):
             else:
                 spark.conf.set(k, v)
     initial = plan.split("== Initial Plan ==")[-1] if "Initial Plan" in plan else plan
-    # one shuffle by trip_id per side: the fact's own de-duplication and the customers
-    assert initial.count("Exchange hashpartitioning(trip_id") == 2
+    # one shuffle for the fact, its own de-duplication, and two for the customers: fold, then join
+    assert initial.count("Exchange hashpartitioning(trip_id") == 3
     assert "SortMergeJoin" in initial

@@ -63,14 +63,14 @@ def test_read_raw_trips_rejects_bad_schema(spark, scratch):
         assert "trip_id" in str(e) and "string" in str(e)
 
 
-def test_merging_months_in_order_equals_one_load(spark, data_dir, scratch):
+def test_merging_months_in_any_order_equals_one_load(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     raw = read_table(spark, tables, "taxi_trips")
     zones = read_table(spark, tables, "taxi_zones")
     path = scratch + "/fact"
-    write_fact(build_trip_fact(raw.filter(F.col("source_month") < "2023-10"), zones), path,
+    write_fact(build_trip_fact(raw.filter(F.col("source_month") < "2023-10"), zones, with_month=True), path,
                bucket_width=1000)
-    for month in ["2023-10", "2023-11", "2023-11", "2023-12"]:
+    for month in ["2023-12", "2023-10", "2023-11", "2023-11", "2023-10"]:
         merge_month(spark, path, raw.filter(F.col("source_month") == month), zones,
                     bucket_width=1000)
     assert _same(read_fact(spark, path), build_trip_fact(raw, zones))
@@ -117,12 +117,12 @@ def test_snapshot_files_and_source_tables(spark, scratch):
     from tripcast.sources.weather import read_snapshot_files
     os.makedirs(scratch + "/snaps", exist_ok=True)
     # a made-up snapshot file in the older pretty-printed layout
-    with open(scratch + "/snaps/weather_data_20250416_142643.json", "w", encoding="utf-8") as f:
-        f.write('{\n    "Description_Temps": "couvert",\n    "Temperature": 7.75,\n'
-                '    "Precipitations_1h_mm_per_h)": 0\n}\n')
+    with open(scratch + "/snaps/weather_data_20310203_040506.json", "w", encoding="utf-8") as f:
+        f.write('{\n    "Description_Temps": "brume",\n    "Temperature": 21.5,\n'
+                '    "Precipitations_1h_mm_per_h)": 2\n}\n')
     got = read_snapshot_files(spark, scratch + "/snaps").collect()
-    assert len(got) == 1 and got[0].file_name == "weather_data_20250416_142643.json"
-    assert got[0].description_temps == "couvert" and got[0].precipitations_1h_mm_per_h == 0.0
+    assert len(got) == 1 and got[0].file_name == "weather_data_20310203_040506.json"
+    assert got[0].description_temps == "brume" and got[0].precipitations_1h_mm_per_h == 2.0
     register_view(spark.range(3), "some_model")
     assert read_source_table(spark, "some_model").count() == 3
 

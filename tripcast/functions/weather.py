@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid 'HH:mm:ss' time: two-digit hour 00-23, minutes and seconds 00-59.
-HMS_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+HMS_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,17 +31,18 @@ def hour_of_time(s: Column | str) -> Column:
 
 
 def utc_time_of_epoch(seconds: Column | str) -> Column:
-    """'HH:mm:ss' in UTC of epoch seconds, computed without the session zone."""
+    """'HH:mm:ss' in UTC of epoch seconds, without the session zone; null for null."""
     s = _col(seconds).cast("bigint")
     sod = F.pmod(s, F.lit(86400))
-    return F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"),
+    text = F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"),
                            ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+    return F.when(s.isNotNull(), text)
 
 
 def utc_datetime_of_epoch(seconds: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' in UTC of epoch seconds, without the session zone."""
+    """'yyyy-MM-dd HH:mm:ss' in UTC of epoch seconds, without the session zone; null for null."""
     s = _col(seconds).cast("bigint")
-    return F.concat_ws(" ", utc_date_of_epoch(s).cast("string"), utc_time_of_epoch(s))
+    return F.concat(utc_date_of_epoch(s).cast("string"), F.lit(" "), utc_time_of_epoch(s))
 
 
 def time_of_day(datetime_text: Column | str) -> Column:

@@ -75,8 +75,11 @@ def attach_zone_name(trips: DataFrame, zones: DataFrame,
     return joined.drop("_zone_id")
 
 
-def build_trip_fact(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trip fact: one enriched, zone-named row per non-null trip_id."""
+def build_trip_fact(raw: DataFrame, zones: DataFrame, with_month: bool = False) -> DataFrame:
+    """The trip fact: one enriched, zone-named row per non-null trip_id.
+
+    ``with_month`` adds the monthly file each row came in, for later merges.
+    """
     current = current_trips(raw, FACT_INPUT_COLUMNS)
     enriched = current.select(
         "trip_id",
@@ -87,8 +90,9 @@ def build_trip_fact(raw: DataFrame, zones: DataFrame) -> DataFrame:
         pickup_hour().alias("pickup_hour"),
         pickup_dayofweek().alias("pickup_dayofweek"),
         "pickup_location_id",
+        "source_month",
     )
-    return attach_zone_name(enriched, zones).select(*FACT_COLUMNS)
+    return attach_zone_name(enriched, zones).select(*FACT_COLUMNS, *["source_month"] * with_month)
 
 
 def stg_taxi(fact: DataFrame) -> DataFrame:

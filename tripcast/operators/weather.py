@@ -55,9 +55,15 @@ def select_where(df: DataFrame, condition: Column, columns: list[Column | str])
 
 
 def parse_json_object(text: Column) -> Column:
-    """VARIANT of a text holding one JSON object; null for anything else."""
-    v = F.try_parse_json(text)
-    return F.when(text.rlike(_OBJECT_START), v)
+    """VARIANT of a text holding one JSON object and nothing after it; null for anything else.
+
+    The parser stops behind the first value.  Only a single whole value parses
+    both as an array's element and as an object's field, so both are tried.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(text.rlike(_OBJECT_START) & in_object.isNotNull(),
+                  F.try_variant_get(in_array, "$[0]", "variant"))
 
 
 # ---------------------------------------------------------------------------

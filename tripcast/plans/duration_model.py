@@ -42,25 +42,31 @@ def is_held_out(test_share: int = 20):
 
 
 def fit_and_score(current: DataFrame, test_share: int = 20, max_iter: int = 30,
-                  max_depth: int = 6, seed: int = 7) -> DataFrame:
+                  max_depth: int = 6, seed: int = 7, max_seconds: int = 6 * 3600,
+                  max_miles: float = 100) -> DataFrame:
     """Train on plausible non-held-out trips and score every held-out trip.
 
+    Trips of up to ``max_seconds`` and ``max_miles`` are plausible.  The trees
+    get a bin for every pickup zone, however many there are.
+
     Output: trip_id, trip_duration (actual whole seconds), predicted_duration
     and abs_error (seconds, doubles).
     """
     feats = duration_features(current).withColumn("_test", is_held_out(test_share))
     train = feats.filter(~F.col("_test") & (F.col("trip_duration") > 0)
-                         & (F.col("trip_duration") <= 6 * 3600)
-                         & (F.col("trip_distance") >= 0) & (F.col("trip_distance") <= 100))
+                         & (F.col("trip_duration") <= max_seconds)
+                         & (F.col("trip_distance") >= 0) & (F.col("trip_distance") <= max_miles)).persist()
     test = feats.filter(F.col("_test"))
+    zones = train.select("zone").distinct().count()
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="zone", outputCol="zone_index", handleInvalid="keep"),
         StringIndexer(inputCol="payment_label", outputCol="payment_index", handleInvalid="keep"),
         VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="trip_duration", maxIter=max_iter,
-                     maxDepth=max_depth, maxBins=512, seed=seed),
+                     maxDepth=max_depth, maxBins=max(512, zones + 1), seed=seed),
     ])
     model = pipeline.fit(train)
+    train.unpersist()
     scored = model.transform(test)
     return scored.select("trip_id", F.col("trip_duration").cast("bigint").alias("trip_duration"),
                          F.col("prediction").alias("predicted_duration"),

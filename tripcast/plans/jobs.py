@@ -25,8 +25,8 @@ from tripcast.schemas import (FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER
                               WEATHER_RECORD)
 from tripcast.session import new_work_dir
 from tripcast.sinks.jdbc import write_jdbc_table
-from tripcast.sinks.lake import (land_monthly_trips, read_landed_trips, register_view,
-                                 write_json_lines)
+from tripcast.sinks.lake import (land_monthly_trips, materialize_table, read_landed_trips,
+                                 register_view, write_json_lines)
 from tripcast.sources import read_table, table_path
 from tripcast.sources.jdbc import read_jdbc_table
 from tripcast.sources.trips import read_all_trip_columns, read_raw_trips
@@ -282,9 +282,16 @@ def run_approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataF
 # --------------------------------------------------------------------------- marts
 
 
+def _stored_mart(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    """Write a mart as a table and read it back."""
+    path = f"{new_work_dir(spark, 'mart')}/{name}"
+    materialize_table(mart, path)
+    return spark.read.parquet(path)
+
+
 def run_trip_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The one-row trip summary over the fact."""
-    return marts.trip_metrics(_fact(spark, tables_dir))
+    """Write the one-row trip summary over the fact, and return what was stored."""
+    return _stored_mart(spark, marts.trip_metrics(_fact(spark, tables_dir)), "trip_metrics")
 
 
 def run_count_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,7 +309,8 @@ def run_high_value_customers(spark: SparkSession, tables_dir: str,
                              min_avg_tip: float = marts.MIN_AVG_TIP) -> DataFrame:
     """Customers above the trip, spend and tip-ratio thresholds."""
     totals = marts.customer_totals(_fact(spark, tables_dir), _customers(spark, tables_dir))
-    return marts.high_value_customers(totals, min_trips, min_spent, min_avg_tip)
+    return _stored_mart(spark, marts.high_value_customers(totals, min_trips, min_spent, min_avg_tip),
+                        "high_value_customers")
 
 
 def run_trip_weather_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,8 +322,9 @@ def run_trip_weather_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_trip_summary_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair counts and means per pickup hour and description (double join)."""
-    return marts.trip_summary_per_hour(_fact(spark, tables_dir), _weather(spark, tables_dir))
+    """Write pair counts and means per pickup hour and description (double join)."""
+    summary = marts.trip_summary_per_hour(_fact(spark, tables_dir), _weather(spark, tables_dir))
+    return _stored_mart(spark, summary, "trip_summary_per_hour")
 
 
 def run_trip_summary_per_hour_single_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,7 +432,7 @@ def run_upsert_trip_fact(spark: SparkSession, tables_dir: str, month: str = "202
     raw = _trips(spark, tables_dir, ["trip_id", "source_month", *FACT_INPUT_COLUMNS])
     zones = _zones(spark, tables_dir)
     path = new_work_dir(spark, "fact-merge") + "/fact_taxi_trips"
-    write_fact(build_trip_fact(raw.filter(F.col("source_month") < month), zones), path)
+    write_fact(build_trip_fact(raw.filter(F.col("source_month") < month), zones, with_month=True), path)
     merge_month(spark, path, raw.filter(F.col("source_month") == month), zones)
     return read_fact(spark, path)
 
