@@ -77,7 +77,7 @@ def test_range_count_follows_rows(spark):
     floor = min(spark.sparkContext.defaultParallelism, 64)
     assert range_count(spark, 10) == floor
     assert range_count(spark, 10**12) == 10**6
-    assert range_count(spark, 5_000_000, rows_per_range=1_000_000) == min(ceiling, max(floor, 5))
+    assert range_count(spark, 5_000_000, rows_per_range=1_000_000) == max(floor, 5)
 
 
 def test_lookup_join_without_broadcast_gives_same_rows(spark, data_dir):
