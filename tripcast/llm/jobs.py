@@ -20,6 +20,7 @@ from tripcast.llm.licenses import scan_licenses
 from tripcast.llm.packing import pack, token_pieces
 from tripcast.llm.quality import score_quality, train_quality_model
 from tripcast.llm.sharding import extendible_shards
+from tripcast.llm.storage import share_package
 from tripcast.llm.token_store import read_token_shards, write_token_shards
 from tripcast.llm.url_filter import Rule, judge_urls
 from tripcast.session import new_work_dir
@@ -31,6 +32,11 @@ MIN_QUALITY = 0.3
 SHARD_BYTES = 16 << 20
 
 
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    share_package(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
@@ -42,18 +48,18 @@ def held_out(doc_id: str = "doc_id"):
 
 def run_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page url, by rules and by what is linked to what."""
-    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
 
 
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near-duplicates and its number of links."""
-    return similar_documents(read_table(spark, tables_dir, "documents"))
+    return similar_documents(_table(spark, tables_dir, "documents"))
 
 
 def run_token_shards(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token shards, and describe what they read back as."""
     manifest = write_token_shards(
-        read_table(spark, tables_dir, "documents"), new_work_dir(spark, "tokens"),
+        _table(spark, tables_dir, "documents"), new_work_dir(spark, "tokens"),
         _vocabulary("byte_bpe_50k.json", tokenizer_dir))
     return read_token_shards(spark, manifest).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -62,14 +68,14 @@ def run_token_shards(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def quality_scores(spark: SparkSession, docs: DataFrame, tables_dir: str,
                    score: str = "score") -> DataFrame:
     """``docs`` with the ``score`` of a model trained on the labels that are not held out."""
-    labels = read_table(spark, tables_dir, "labels").where(~held_out())
-    model = train_quality_model(read_table(spark, tables_dir, "documents"), labels)
+    labels = _table(spark, tables_dir, "labels").where(~held_out())
+    model = train_quality_model(_table(spark, tables_dir, "documents"), labels)
     return score_quality(docs, model, score=score)
 
 
 def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for quality."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality_scores(spark, docs, tables_dir).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
@@ -77,7 +83,7 @@ def run_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages in packages, repeated payloads once, and list the records read back."""
-    packages = write_archives(read_table(spark, tables_dir, "pages"), new_work_dir(spark, "archives"))
+    packages = write_archives(_table(spark, tables_dir, "pages"), new_work_dir(spark, "archives"))
     return read_archives(packages).select(
         F.col("page_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
@@ -85,29 +91,29 @@ def run_page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every license notice in the documents."""
-    return scan_licenses(read_table(spark, tables_dir, "documents"))
+    return scan_licenses(_table(spark, tables_dir, "documents"))
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark text, with the text and how well it matches."""
-    return find_leaks(read_table(spark, tables_dir, "documents"),
-                      read_table(spark, tables_dir, "benchmark")).drop("text_key")
+    return find_leaks(_table(spark, tables_dir, "documents"),
+                      _table(spark, tables_dir, "benchmark")).drop("text_key")
 
 
 def run_packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
-    pieces = token_pieces(read_table(spark, tables_dir, "documents"),
+    pieces = token_pieces(_table(spark, tables_dir, "documents"),
                           _vocabulary("word_bpe_49k.json", tokenizer_dir))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal all documents into shards of at most 16 MiB of text."""
-    sizes = read_table(spark, tables_dir, "documents").select(
+    sizes = _table(spark, tables_dir, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes"))
     return extendible_shards(sizes, "doc_id", "bytes", SHARD_BYTES)
 
 
 def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited versions, compared with each other."""
-    return fingerprint_edits(read_table(spark, tables_dir, "documents"))
+    return fingerprint_edits(_table(spark, tables_dir, "documents"))

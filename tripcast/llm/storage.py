@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.session import new_work_dir
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers that see this package's folder import it, wherever they start."""
+    root = str(Path(__file__).resolve().parents[2])
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def locate(uri: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a URI, or of a plain local path."""
     if uri.startswith("file:"):
