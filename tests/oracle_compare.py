@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["taxi_trips", "taxi_zones", "customer_data", "weather_payloads", "weather_lines",
+TABLES = ["taxi_trips", "taxi_zones", "zone_cities", "customer_data", "weather_payloads", "weather_lines",
           "weather_snapshots", "dim_weather"]
 
 

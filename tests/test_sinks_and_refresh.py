@@ -138,11 +138,12 @@ def test_customer_join_keeps_unmatched_trips(spark, data_dir):
 
 def test_backfill_landing_with_clustered_files(spark, data_dir, scratch):
     raw = read_table(spark, f"{data_dir}/sf0.001", "taxi_trips")
-    land_monthly_trips(raw, scratch + "/lake", files_per_month=2)
+    per_file = 2000
+    land_monthly_trips(raw, scratch + "/lake", rows_per_file=per_file)
     assert _same(read_landed_trips(spark, scratch + "/lake", RAW_TRIPS), raw)
-    months = raw.select("source_month").distinct().count()
+    needed = sum(-(-r["count"] // per_file) for r in raw.groupBy("source_month").count().collect())
     files = glob.glob(scratch + "/lake/source_month=*/*.parquet")
-    assert len(files) <= 2 * months
+    assert len(files) <= 2 * needed
 
 
 def test_validation_splits_rows_in_one_table(spark, data_dir):

@@ -122,12 +122,16 @@ def payload_rejects(payloads: DataFrame, keep: list[str] | None = None) -> DataF
                         [*keep, F.col("reject_reason").alias("reason")])
 
 
+def json_number(v: Column, path: str) -> Column:
+    """The JSON number at a path as a double; null when it is absent or not a number."""
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(numeric, _get(v, path, "double"))
+
+
 def payload_observation_date(v: Column) -> Column:
     """UTC date of the body's ``dt``; null when dt is absent or not a number."""
-    dt = F.try_variant_get(v, "$.dt", "variant")
-    kind = F.schema_of_variant(dt)
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(numeric, utc_date_of_epoch(_get(v, "$.dt", "double")))
+    return utc_date_of_epoch(json_number(v, "$.dt"))
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,8 @@ dim_weather).  Jobs that write do so under a fresh folder below the session's
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,9 @@ from tripcast.operators.ids import assign_dense_ids
 from tripcast.operators.trips import (FACT_INPUT_COLUMNS, attach_zone_name, build_trip_fact,
                                       current_trips, dedupe_exact_rows, enrich_trips, stg_taxi)
 from tripcast.operators.weather import (classify_payloads, payload_record_columns,
-                                        payload_rejects, snapshot_records)
-from tripcast.plans import marts, reports, weather_reports
+                                        payload_rejects, quarantined_lines, snapshot_records)
+from tripcast.plans import marts, reports, weather_reports, zone_weather
+from tripcast.plans.demand_forecast import forecast_zone_demand
 from tripcast.plans.fact_merge import create_fact_if_absent, merge_month, read_fact, write_fact
 from tripcast.plans.refresh import refresh_marts
 from tripcast.schemas import (FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER_FIELDS,
@@ -132,7 +135,7 @@ def run_land_monthly_trips(spark: SparkSession, tables_dir: str,
     """Land every month once, land month ``again`` a second time, and read the table back."""
     raw = read_all_trip_columns(spark, _trips_path(tables_dir))
     path = new_work_dir(spark, "landed") + "/taxi_trips"
-    land_monthly_trips(raw, path)
+    land_monthly_trips(raw, path, rows_per_file=5_000_000)
     land_monthly_trips(raw.filter(F.col("source_month") == again), path)
     return read_landed_trips(spark, path, RAW_TRIPS)
 
@@ -460,9 +463,58 @@ def run_trip_duration_regression(spark: SparkSession, tables_dir: str) -> DataFr
     return fit_and_score(cur)
 
 
+def run_zone_demand_forecast(spark: SparkSession, tables_dir: str,
+                             start: datetime = datetime(2023, 12, 1)) -> DataFrame:
+    """Forecast and actual hourly trips per pickup zone for the week from ``start``."""
+    return forecast_zone_demand(
+        _current(spark, tables_dir, ["tpep_pickup_datetime", "pickup_location_id"]), start)
+
+
+# --------------------------------------------------------------------------- trips and weather
+
+
+def run_zone_hourly_weather_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup zone, date and hour, with that day's weather in the zone's city."""
+    return zone_weather.zone_hourly_weather_demand(
+        _current(spark, tables_dir, ["tpep_pickup_datetime", "pickup_location_id"]),
+        read_table(spark, tables_dir, "zone_cities"), _payloads(spark, tables_dir))
+
+
+def run_trips_with_observed_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current trip with the weather last observed in its city before pickup."""
+    return zone_weather.trips_with_observed_weather(
+        _current(spark, tables_dir, ["tpep_pickup_datetime", "pickup_location_id"]),
+        read_table(spark, tables_dir, "zone_cities"), _payloads(spark, tables_dir))
+
+
+def run_weather_history_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the home city's weather history and the quarantined lines; return the history."""
+    lines = read_table(spark, tables_dir, "weather_lines").select("file_name", "landed_at", "line")
+    work = new_work_dir(spark, "weather-history")
+    dated = weather_reports.dated_lines(lines).persist()
+    try:
+        weather_reports.weather_history(dated).write.parquet(work + "/weather_history")
+        quarantined_lines(dated).write.parquet(work + "/quarantine")
+    finally:
+        dated.unpersist()
+    return spark.read.parquet(work + "/weather_history")
+
+
 # --------------------------------------------------------------------------- feed health
 
 
+def run_reconcile_trip_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every delivered trip row, and fail unless the written fact holds the loaded ones."""
+    path = new_work_dir(spark, "reconcile") + "/account"
+    reports.reconcile_trip_load(_trips(spark, tables_dir)).write.parquet(path)
+    account = spark.read.parquet(path)
+    expected = account.agg(F.sum("loaded")).first()[0] or 0
+    written = run_load_trip_fact(spark, tables_dir).count()
+    if written != expected:
+        raise ValueError(f"the trip fact has {written} rows, but {expected} trips were delivered")
+    return account
+
+
 def run_trip_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips re-sent in a later monthly file, with the change of their total."""
     return reports.trip_corrections(_trips(spark, tables_dir,

@@ -300,3 +300,23 @@ def zone_lookup_contract(zones: DataFrame) -> DataFrame:
         "zone_name_untrimmed": F.coalesce(F.col("zone_name").rlike(r"^\s|\s$"), F.lit(False)),
     }
     return check_table_contract(zones, "zone_id", {"zone_name": 255}, extra_rules=extra)
+
+
+def reconcile_trip_load(raw: DataFrame) -> DataFrame:
+    """What became of every delivered trip row, per monthly file.
+
+    A row is ``repeated`` (a copy of an equal row), ``superseded`` (its trip came
+    again in a later file), ``competing`` (another differing row of the trip in
+    the same file was kept) or ``loaded``; the four add up to ``delivered``.
+    Copies are folded first, so the window holds one row per file of a trip.
+    """
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_file = distinct.groupBy("trip_id", "source_month").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("_copies").alias("_delivered"))
+    latest = F.max("source_month").over(Window.partitionBy("trip_id")) == F.col("source_month")
+    return per_file.withColumn("_latest", latest).groupBy("source_month").agg(
+        F.sum("_delivered").alias("delivered"),
+        F.sum(F.col("_delivered") - F.col("_rows")).alias("repeated"),
+        F.sum(F.when(F.col("_latest"), 0).otherwise(F.col("_rows"))).alias("superseded"),
+        F.sum(F.when(F.col("_latest"), F.col("_rows") - 1).otherwise(0)).alias("competing"),
+        F.count_if("_latest").alias("loaded"))

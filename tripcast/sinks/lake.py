@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 
 def land_monthly_trips(trips: DataFrame, path: str, month_column: str = "source_month",
-                       files_per_month: int | None = None) -> None:
+                       rows_per_file: int | None = None) -> None:
     """Land trip rows partitioned by the monthly file they came in.
 
     Dynamic partition overwrite replaces exactly the months present in
@@ -21,13 +21,14 @@ def land_monthly_trips(trips: DataFrame, path: str, month_column: str = "source_
 
     A delivery normally holds one month, so each task writes one file.  When
     a backfill lands many months at once, every task would open a file per
-    month it holds; ``files_per_month`` then clusters rows by month and a hash
-    bucket first (one shuffle), so each month is written by about that many
-    tasks instead.
+    month it holds; ``rows_per_file`` then clusters rows by month and place
+    first (one shuffle), so a month gets about as many files as its rows need.
     """
-    if files_per_month:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in trips.columns]), F.lit(files_per_month))
-        trips = trips.repartition(F.col(month_column), bucket)
+    if rows_per_file:
+        months = trips.groupBy(month_column).count().agg(
+            F.sum(F.ceil(F.col("count") / rows_per_file))).first()[0]
+        every = [F.xxhash64(*[F.col(c) for c in trips.columns])]
+        trips = trips.repartitionByRange(max(1, months or 1), F.col(month_column), *every)
     (trips.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(month_column)
@@ -71,11 +72,13 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
 
     Writing an empty frame in ``ignore`` mode does nothing when the target
     exists, which is the same test-then-create a catalog lookup would make.
+    Spark writes no file for a partitioned table without rows, which would leave
+    it without column types.  So one file without rows goes into the partition
+    for null keys, which no other write replaces unless it has such keys.
     """
-    writer = spark.createDataFrame([], schema).write.mode("ignore").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    keys = partition_by or []
+    folder = "/".join([path.rstrip("/"), *[f"{k}=__HIVE_DEFAULT_PARTITION__" for k in keys]])
+    spark.createDataFrame([], schema).drop(*keys).write.mode("ignore").format(fmt).save(folder)
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,7 +33,9 @@ def read_raw_trips(spark: SparkSession, paths: str | list[str],
 
     Parquet footers carry the types; timestamps written without a zone read as
     ``timestamp_ntz``, so they never shift with the session time zone.  The
-    check runs on the footer schema alone, before any row is read.  The result
+    check runs on the footers alone, before any row is read, and on every file:
+    Spark takes the schema from one of them and would fill a column that another
+    file lacks with nulls.  The result
     holds the used columns (or ``columns``) in declared order; extra file
     columns are ignored and cost nothing because the scan prunes them.
     """
@@ -39,9 +43,22 @@ def read_raw_trips(spark: SparkSession, paths: str | list[str],
     df = spark.read.parquet(*paths)
     wanted = columns or USED_TRIP_COLUMNS
     validate_trip_schema(df.schema, wanted)
+    files = df.inputFiles()
+    if len(files) > 1:
+        partitioned = set(df.columns) - set(spark.read.parquet(files[0]).columns)
+        in_files = [c for c in wanted if c not in partitioned]
+        with ThreadPool(16) as pool:
+            pool.map(lambda f: _validate_file(spark, f, in_files), files)
     return df.select(*wanted)
 
 
+def _validate_file(spark: SparkSession, path: str, columns: list[str]) -> None:
+    try:
+        validate_trip_schema(spark.read.parquet(path).schema, columns)
+    except TripSchemaError as e:
+        raise TripSchemaError(f"{e} in {path}") from None
+
+
 def read_all_trip_columns(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw trip files with all 21 delivered columns, checked and in order."""
     from tripcast.schemas import RAW_TRIP_COLUMNS
