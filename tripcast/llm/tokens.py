@@ -80,7 +80,7 @@ class TextEncoder:
             new = list(used)
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
-            encoded = self._tokenizer.encode_batch(part, add_special_tokens=False)
+            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
             for c, e in zip(part, encoded):
                 (words if len(c) <= 64 else long)[c] = _packed(e.ids)
         get = {**words, **long}.__getitem__ if long else words.__getitem__
