@@ -111,7 +111,7 @@ def test_estimated_join_rows_is_exact(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     fact = jobs._fact(spark, tables)
     w = marts.with_sunrise_hour(jobs._weather(spark, tables))
-    est = estimated_join_rows(fact, w, "pickup_hour", "sunrise_hour")
+    est, _ = estimated_join_rows(fact, w, "pickup_hour", "sunrise_hour")
     assert est == fact.join(w, fact["pickup_hour"] == w["sunrise_hour"]).count()
 
 
