@@ -85,7 +85,7 @@ def fanout_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(key), F.lit(salt_buckets))).repartition(
         parts, left_key, "_salt")
     salted_right = right.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).cast("bigint"))
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))))
     joined = salted_left.join(
         salted_right,
         (salted_left[left_key] == salted_right[right_key])
