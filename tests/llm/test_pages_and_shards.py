@@ -2,12 +2,14 @@ import base64
 import hashlib
 import io
 import zipfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripcast.llm.archives import read_archives, read_record, write_archives, zip_members
-from tripcast.llm.sharding import extendible_shards
+from tripcast.llm.sharding import extendible_shards, write_shards
+from tripcast.llm.storage import saved
 from tripcast.llm.url_filter import Rule, judge_urls
 
 PAGES = "page_id bigint, url string, html string, host string, digest string"
@@ -83,3 +85,20 @@ def test_shards_fit_their_limit(spark):
     plain = sorted(s for s in shards if "+" not in s)
     assert not any(b.startswith(a) for a, b in zip(plain, plain[1:]))
     assert extendible_shards(frame.where("false"), "k", "n", 2000).count() == 0
+
+
+@pytest.mark.parametrize("limit", [2000, 10 ** 9])
+def test_whole_documents_are_in_shard_files(spark, scratch, limit):
+    # Made-up documents: a third share one id and text, one is larger than a shard, some lack id or text.
+    rows = [(k, "text %d " % k * (k % 20), "s") if k % 3 else (7, "same" * 20, "s") for k in range(300)]
+    rows += [(5000, "\u00e9" * 3000, "s"), (None, "no id", None), (None, None, "s")]
+    docs = saved(spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3), "docs")
+    got = write_shards(docs, scratch + "/shards", limit).collect()
+    order = lambda r: tuple(map(str, r))
+    assert sorted(((r.doc_id, r.text, r.source) for r in got), key=order) == sorted(rows, key=order)
+    shards = {}
+    for r in got:
+        shards.setdefault(r.shard, []).append(len((r.text or "").encode()))
+    assert all(sum(s) <= limit or len(s) == 1 for s in shards.values())
+    files = list(Path(scratch, "shards").glob("shard=*/*.parquet"))
+    assert len(files) == len(shards) and (len(shards) > 10 or limit > 2000)

@@ -19,8 +19,8 @@ from tripcast.llm.jaccard import similar_documents
 from tripcast.llm.licenses import scan_licenses
 from tripcast.llm.packing import pack, token_pieces
 from tripcast.llm.quality import score_quality, train_quality_model
-from tripcast.llm.sharding import extendible_shards
-from tripcast.llm.storage import share_package
+from tripcast.llm.sharding import write_shards
+from tripcast.llm.storage import saved, share_package
 from tripcast.llm.token_store import read_token_shards, write_token_shards
 from tripcast.llm.url_filter import Rule, judge_urls
 from tripcast.session import new_work_dir
@@ -108,10 +108,14 @@ def run_packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: st
 
 
 def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deal all documents into shards of at most 16 MiB of text."""
-    sizes = _table(spark, tables_dir, "documents").select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes"))
-    return extendible_shards(sizes, "doc_id", "bytes", SHARD_BYTES)
+    """Write all documents as shards of at most 16 MiB of text, and list what they read back as."""
+    shards = write_shards(_table(spark, tables_dir, "documents"),
+                          new_work_dir(spark, "shards") + "/documents", SHARD_BYTES)
+    stored = saved(shards.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes"),
+                                 "shard"), "shard-contents")
+    totals = stored.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows"))
+    return stored.join(F.broadcast(totals), "shard").select(
+        "doc_id", "bytes", "shard", "shard_bytes", "shard_rows")
 
 
 def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Byte-limited shards by extendible hashing."""
+"""Byte-limited shards by extendible hashing, planned over sizes and then written."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast.llm.storage import saved
 
@@ -15,7 +16,7 @@ def _bits(hashed: Column) -> Column:
     return F.lpad(F.bin(hashed), 64, "0")
 
 
-def extendible_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataFrame:
+def extendible_shards(rows: DataFrame, key: str, size: str, limit: int, place: str | None = None) -> DataFrame:
     """Give every row a shard of at most ``limit`` bytes, named by hash-prefix bits.
 
     The directory starts with about as many equal prefixes as the total size
@@ -25,7 +26,8 @@ def extendible_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataF
     of the key hash's bits.
 
     Rows with one key share all their bits.  Where a single key is over the
-    limit, its rows are split by the hash of their place in the input; such
+    limit, its rows are split by the hash of their place in the input, or of
+    the column ``place``, which must then differ from row to row; such
     shards have a ``+`` after the key's bits, and a lookup reads all that begin
     with that prefix.  Null keys hash like any key, null sizes count as 0, and
     no rows give no shards.
@@ -38,7 +40,7 @@ def extendible_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataF
     open_rows = saved(rows.select(
         *rows.columns, F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("_size"),
         _bits(F.xxhash64(key)).alias("_bits"),
-        _bits(F.xxhash64(F.monotonically_increasing_id())).alias("_own")), "shard-rows")
+        _bits(F.xxhash64(place or F.monotonically_increasing_id())).alias("_own")), "shard-rows")
     done = None
     while True:
         prefixed = open_rows.withColumn("shard", F.substring("_bits", 1, depth))
@@ -56,3 +58,36 @@ def extendible_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataF
         open_rows = saved(prefixed.join(buckets.where(~fits), "shard").select(
             *rows.columns, "_size", split.alias("_bits"), "_own"), "shard-rows")
         depth += 1
+
+
+def write_shards(docs: DataFrame, path: str, limit: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Write whole documents as shards of at most ``limit`` bytes of text; returns what was written.
+
+    ``docs`` must be read from Parquet files: a row's file and number tell rows
+    with one key apart.  The shards are planned over the texts' lengths alone.
+    Every document then finds its shard in the directory, which has a row per
+    shard and is small enough to broadcast, so texts are shuffled once.  Each
+    shard is one Parquet file in a folder ``shard=<bits>`` below ``path``.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    sizes = docs.select(key, F.octet_length(text).cast("bigint").alias("_bytes"), place.alias("_place"))
+    plan = extendible_shards(sizes, key, "_bytes", limit, "_place").select("shard").distinct()
+    directory = saved(plan.select("shard", F.split_part("shard", F.lit("+"), F.lit(1)).alias("_prefix"),
+                                  F.when(F.contains("shard", F.lit("+")), F.split_part(
+                                      "shard", F.lit("+"), F.lit(2))).otherwise("").alias("_rest")),
+                      "shard-names")
+    # All shards have this many bits of the key, so it is what rows and shards can be joined by.
+    depth = directory.agg(F.min(F.length("_prefix"))).first()[0] or 0
+    placed = docs.select(*docs.columns, _bits(F.xxhash64(key)).alias("_bits"),
+                         _bits(F.xxhash64(place)).alias("_own")).join(
+        F.broadcast(directory), (F.substring("_bits", 1, depth) == F.substring("_prefix", 1, depth))
+        & F.col("_bits").startswith(F.col("_prefix")) & F.col("_own").startswith(F.col("_rest")))
+    (placed.select(*docs.columns, "shard").repartition("shard")
+     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
+    return read_shards(docs.sparkSession, path, docs.schema)
+
+
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The documents of written shards, with ``shard``."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("shard", T.StringType())])).parquet(path)
+    return stored.withColumn("shard", F.coalesce("shard", F.lit("")))  # a single shard has no bits
