@@ -70,6 +70,18 @@ def test_rules_and_propagation(spark):
     assert judge_urls(pages.where("false"), rules).count() == 0
 
 
+def test_hosts_that_link_to_a_much_linked_blocked_host_are_blocked(spark):
+    to = lambda *hosts: "".join(f'<a href="http://{h}/">l</a>' for h in hosts)
+    # Made-up hosts: 40 link to the blocked one only, and others link to some of them.
+    rows = [(0, "http://bad.net/", to("fine0.com", "fine1.com"))]
+    rows += [(k, f"http://farm{k}.com/", to("bad.net")) for k in range(1, 41)]
+    rows += [(k, f"http://fan{k}.com/", to("farm1.com", "farm2.com")) for k in range(41, 50)]
+    rows += [(k, f"http://list{k}.com/", to("bad.net", *(f"fine{n}.com" for n in range(9)))) for k in range(50, 55)]
+    pages = spark.createDataFrame([(*r, "h", "d") for r in rows], PAGES)
+    got = {r.page_id: r.verdict for r in judge_urls(pages, [Rule("block", "net")]).collect()}
+    assert got == {k: "block" if k < 50 else "allow" for k in range(55)}
+
+
 def test_shards_fit_their_limit(spark):
     # A third of all rows has one key, one row is larger than a shard, some have no key or size.
     rows = [(k if k % 3 else 7, k % 50 * 10) for k in range(900)] + [(5000, 9000), (None, 10), (None, None)]

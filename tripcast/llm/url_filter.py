@@ -77,29 +77,25 @@ def host_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
               rounds: int = 20) -> DataFrame:
-    """Trust and distrust of each host by two personalised PageRanks.
-
-    ``seeds`` has host, trusted and blocked, each from 0 to 1.  Trust flows
-    along links from trusted seeds; distrust flows against them from blocked
-    seeds, so a host that links to blocked hosts is suspect.  Each round keeps
-    ``damping`` of what neighbours pass on, split evenly over their links, and
-    adds the rest from the seeds.  A host with nowhere to pass its rank on
-    keeps it, so without any links the scores are the seeds.  After ``rounds``
-    rounds at most ``damping ** rounds`` of a value is outstanding.
+    """Trust and distrust of each host by personalised PageRank, from 0 to 1.
+
+    ``seeds`` has host, trusted and blocked, each from 0 to 1.  Distrust is the
+    chance that a surfer who starts at the host and follows its links ends on
+    a blocked seed, and trust the chance to end on a trusted seed when going
+    back along links; at each step the surfer gives up with a chance of
+    1 - ``damping``.  So a host that links to blocked hosts is suspect to the
+    share of its links that do, however many others link there too and however
+    large the graph is.  Seeds keep their own standing, and without any links
+    the scores are the seeds.  After ``rounds`` rounds at most
+    ``damping ** rounds`` of a value is outstanding.
     """
-    forward = edges.select(F.col("source").alias("host"), F.col("target").alias("to"),
-                           F.lit(1).alias("along"))
-    backward = edges.select(F.col("target").alias("host"), F.col("source").alias("to"),
-                            F.lit(0).alias("along"))
-    flows = forward.unionByName(backward)
+    flows = edges.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0).alias("along")).unionByName(
+        edges.select(F.col("source").alias("host"), F.col("target").alias("to"), F.lit(1).alias("along")))
     names = seeds.select("host").unionByName(flows.select("host")).distinct()
     base = saved(names.join(seeds, "host", "left").na.fill(0.0, ["trusted", "blocked"]),
                  "host-seeds")
-    ends = base.select("host", F.explode(F.array(F.lit(0), F.lit(1))).alias("along")).join(
-        flows, ["host", "along"], "left_anti")
-    flows = flows.unionByName(ends.select("host", F.col("host").alias("to"), "along"))
-    degree = flows.groupBy("host", "along").agg(F.count(F.lit(1)).alias("links"))
-    flows = saved(flows.join(degree, ["host", "along"]), "host-links")
+    degree = flows.groupBy("to", "along").agg(F.count(F.lit(1)).alias("links"))
+    flows = saved(flows.join(degree, ["to", "along"]), "host-links")
     ranks = base.select("host", F.col("trusted").alias("trust"), F.col("blocked").alias("distrust"))
     for n in range(1, rounds + 1):
         share = F.lit(damping) / F.col("links")
@@ -108,8 +104,8 @@ def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
             F.sum(F.when(F.col("along") == 0, F.col("distrust") * share).otherwise(0.0)).alias("_d"))
         ranks = base.join(passed, "host", "left").select(
             "host",
-            ((1 - damping) * F.col("trusted") + F.coalesce("_t", F.lit(0.0))).alias("trust"),
-            ((1 - damping) * F.col("blocked") + F.coalesce("_d", F.lit(0.0))).alias("distrust"))
+            (F.col("trusted") + (1 - F.col("trusted")) * F.coalesce("_t", F.lit(0.0))).alias("trust"),
+            (F.col("blocked") + (1 - F.col("blocked")) * F.coalesce("_d", F.lit(0.0))).alias("distrust"))
         if n % 5 == 0 or n == rounds:
             ranks = saved(ranks, "host-ranks")  # keeps the plan short
     return ranks
@@ -134,9 +130,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     root = F.when(F.col("path") == "", "/").otherwise(F.col("path"))
     seeds = saved(apply_rules(parsed.withColumn("path", root), rules).where("host != ''").groupBy("host").agg(
         share("allow").alias("trusted"), share("block").alias("blocked")), "url-seeds")
-    ranks = propagate(seeds, host_edges(pages, url, html)).join(seeds, "host", "left").select(
-        "host", F.greatest("trust", "trusted").alias("trust"),
-        F.greatest("distrust", "blocked").alias("distrust"))
+    ranks = propagate(seeds, host_edges(pages, url, html))
     verdict = F.coalesce("action", F.when(
         F.col("distrust") - F.col("trust") > block_above, "block").otherwise("allow"))
     return judged.join(ranks, "host", "left").select(
