@@ -130,6 +130,40 @@ def test_license_notices_survive_rewrapping(spark):
         [(0, 0), (1, 2), (3, 3), (4, 4)], [(0, 0), (2, 1), (3, 3), (4, 4)])
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "as published by the Free Software Foundation; either version {} of the License, or (at your "
+              "option) any later version.")
+    clauses = ["Redistribution and use in source and binary forms, with or without modification, are permitted "
+               "provided that the following conditions are met:\n",
+               "{}Redistributions of source code must retain the above copyright notice, this list of conditions and "
+               "the following disclaimer.\n",
+               "{}Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+               "and the following disclaimer in the documentation and/or other materials provided with the "
+               "distribution.\n",
+               "{}Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote "
+               "products derived from this software without specific prior written permission.\n"]
+    bsd = lambda n, *marks: "".join(c.format(m) for c, m in zip(clauses[:n + 1], ("", *marks)))
+    texts = {
+        "GPL-2.0": header.format("program", "General Public License", "2"),
+        "GPL-3.0": header.format("program", "General Public License", "3"),
+        "AGPL-3.0": header.format("program", "Affero General Public License", "3"),
+        "LGPL-2.1": header.format("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": header.format("program", "Lesser General Public License", "3"),
+        "BSD-2-Clause": bsd(2, "1. ", "2. "), "BSD-3-Clause": bsd(3, "1. ", "2. ", "3. "),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+               "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+               "copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO "
+               "THIS SOFTWARE",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse "
+                   "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Unlicense": "This is free and unencumbered software released into the public domain."}
+    marked = {"BSD-2-Clause": bsd(2, "* ", "* "), "BSD-3-Clause": bsd(3, "* ", "* ", "* ")}
+    cases = [*texts.items(), *marked.items()]
+    got = scan_licenses(frame(spark, [t for _, t in cases])).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(k, name) for k, (name, _) in enumerate(cases)]
+
+
 def test_quality_model_learns_and_scores_odd_texts(spark):
     rng = random.Random(6)
     # Made-up texts: plain prose is good, symbols after every word are not.
