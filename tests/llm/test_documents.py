@@ -80,6 +80,18 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert find_leaks(frame(spark, docs).where("false"), bench).count() == 0
 
 
+def test_very_short_and_very_long_benchmark_texts_are_found(spark):
+    rng = random.Random(8)
+    common = words(rng, 400)  # made-up words that all texts share
+    prose = lambda n: " ".join(rng.choices(common, k=n))
+    items = [prose(5), prose(5), prose(8), prose(1000), prose(1000), prose(30)]
+    clean = [prose(300) for _ in range(60)]
+    docs = clean + [prose(150) + " " + item + " " + prose(150) for item in items]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, docs), bench).collect()}
+    assert got == {(60 + k, k) for k in range(len(items))}
+
+
 def test_common_subsequence_equals_the_table_method():
     rng = np.random.default_rng(1)
     for _ in range(50):

@@ -2,7 +2,9 @@
 
 Documents are cut into passages.  A randomised singular value decomposition of
 all passages' TF-IDF rows gives a latent space in which passages are compared
-with every benchmark text by cosine.  What comes close is aligned word by word.
+with every benchmark text by cosine, long ones by parts.  Texts too short to
+show in a passage are looked up by their rarest words.  What comes close is
+aligned word by word.
 
 Words that no benchmark text has cannot add to a similarity, so documents are
 stored as codes of the benchmark's vocabulary, and all later passes read those.
@@ -192,6 +194,14 @@ def latent_space(encoded: DataFrame, weights: np.ndarray, rank: int, width: int)
     return basis @ vectors[:, kept] / np.sqrt(values[kept])
 
 
+def rare_words(item: Item, counts: np.ndarray, least: float) -> np.ndarray:
+    """The rarest words of a text of which any ``least`` of its words must include one."""
+    own, times = np.unique(item.codes, return_counts=True)
+    order = np.argsort(counts[own], kind="stable")
+    spare = (1 - least) * len(item.codes) + 1e-9
+    return own[order][:np.searchsorted(np.cumsum(times[order]), spare, side="right") + 1]
+
+
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     """Length of the longest common subsequence, a word of ``b`` at a time over bits of ``a``."""
     places: dict[int, int] = {}
@@ -213,7 +223,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     A passage of two strides that comes within ``min_cosine`` of a benchmark
     text is aligned with it, together with as many words around it as the text
-    has.  It is a leak if the longest common subsequence covers ``verbatim`` of
+    has.  A benchmark text of over three strides is searched by parts of about two.
+    One so short that ``verbatim`` of it in a passage of other words would fall
+    below ``min_cosine`` is also aligned wherever one of its rarest words stands,
+    with as many words on either side as it has.  It is a leak if the longest common subsequence covers ``verbatim`` of
     the benchmark text, or at least ``reworded`` of it and ``min_answer`` of its
     last sentence, where the answer stands.
 
@@ -230,7 +243,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     vectors = latent_space(encoded, weights, rank, 2 * stride)
     weighted = (vectors * weights[:, None]).astype(np.float32)
 
-    queries = np.stack([weighted[i.codes].sum(axis=0) for i in items])
+    parts = [(k, part) for k, item in enumerate(items) for part in np.array_split(
+        item.codes, max(1, round(len(item.codes) / (2 * stride))) if len(item.codes) > 3 * stride else 1)]
+    owners = np.array([k for k, _ in parts])
+    queries = np.stack([weighted[part].sum(axis=0) for _, part in parts])
     queries = (queries / np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)).T
     lengths = np.array([len(i.codes) for i in items])
     longest, none = int(lengths.max()), len(vocabulary)  # ``none`` fills up shorter rows
@@ -238,6 +254,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     for row, item in zip(item_words, items):
         row[:len(item.codes)] = item.codes
     least = min(verbatim, reworded)
+    by_word: dict[int, list[int]] = {}  # short benchmark texts by their rarest words
+    for k in np.flatnonzero(lengths < 2 * stride * (min_cosine / verbatim) ** 2).tolist():
+        one_sentence = len(items[k].answer) == lengths[k]
+        for code in rare_words(items[k], counts, min(verbatim, max(reworded, min_answer)) if one_sentence
+                               else least).tolist():
+            by_word.setdefault(code, []).append(k)
+    rare = np.zeros(none + 1, dtype=bool)  # the last place is for other words, -1
+    rare[list(by_word)] = True
 
     def near_passages(codes: pd.Series) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """Document, first word, benchmark texts and cosines of each passage close to any."""
@@ -260,7 +284,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
                 starts = (own - (ends - sizes)[rows]) * stride
                 for row, start, a, b in zip(rows.tolist(), starts.tolist(), cuts.tolist(),
                                             [*cuts[1:].tolist(), len(found)]):
-                    yield first + row, start, found[a:b], cosines[a:b]
+                    yield first + row, start, owners[found[a:b]], cosines[a:b]
+
+    def short_leaks(own: np.ndarray) -> Iterator[tuple[int, float, float, float, int]]:
+        """Short benchmark texts in a document: text, cosine, overlap, answer's overlap, first word."""
+        for at in np.flatnonzero(rare[own]).tolist():
+            for k in by_word[int(own[at])]:
+                item, n = items[k], len(items[k].codes)
+                begin = max(0, at - n)
+                around = own[begin:at + n + 1]
+                overlap = common_subsequence(item.codes, around) / n
+                if overlap < least:
+                    continue
+                answer = common_subsequence(item.answer, around) / len(item.answer)
+                if overlap >= verbatim or answer >= min_answer:
+                    latent = weighted[around[around >= 0]].sum(axis=0)
+                    cosine = latent @ queries[:, np.searchsorted(owners, k)] / max(np.linalg.norm(latent), 1e-9)
+                    yield k, float(cosine), overlap, answer, begin
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         here = np.zeros(none + 2, dtype=bool)  # the last place is for other words, -1
@@ -285,6 +325,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
                     if overlap >= verbatim or answer >= min_answer:
                         out.append((batch["doc_id"].iat[row], batch["text_key"].iat[row],
                                     item.item_id, float(cosines[k]), overlap, answer, begin))
+            for row, codes in enumerate(documents if by_word else []):
+                for k, *match in short_leaks(np.frombuffer(codes, dtype="<i4")):
+                    out.append((batch["doc_id"].iat[row], batch["text_key"].iat[row], items[k].item_id, *match))
             frame = pd.DataFrame(out, columns=[c.split()[0] for c in LEAKS.split(", ")])
             yield frame.astype({"doc_id": "Int64", "item_id": "Int64"})
 
