@@ -113,3 +113,24 @@ def test_hourly_demand_counts_every_trip(spark, data_dir):
     trips = read_table(spark, tables, "taxi_trips").select("trip_id").distinct().count()
     assert got.agg(F.sum("trips")).first()[0] == trips
     assert jobs.run_trips_with_observed_weather(spark, tables).count() == trips
+
+
+def test_a_month_delivered_again_with_changes_is_merged(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    trips = read_table(spark, tables, "taxi_trips").where("source_month >= '2023-11'")
+    zones, customers, weather = (read_table(spark, tables, n) for n in ("taxi_zones", "customer_data", "dim_weather"))
+    read_table(spark, tables, "weather_lines").select("file_name", "landed_at", "line").limit(5).write.parquet(
+        scratch + "/landing/first")
+
+    def run(refresh, arrived):
+        rows = refresh(spark, arrived, zones, customers, landed_line_table_stream(spark, scratch + "/landing"),
+                       weather.limit(5), scratch + "/state").collect()
+        return next(r for r in rows if r.relation == "fact_taxi_trips")
+
+    one = trips.where("source_month = '2023-11' AND trip_id IS NOT NULL").orderBy("trip_id").limit(1)
+    added = one.withColumn("trip_id", F.lit(10 ** 9).cast("bigint"))  # a made-up late trip
+    before = run(refresh_marts, trips)
+    after = run(refresh_new_deliveries, trips.unionByName(added))
+    assert (after.inserted, after.row_count) == (1, before.row_count + 1)
+    back = run(refresh_new_deliveries, trips.unionByName(added))
+    assert (back.inserted, back.updated) == (0, 0)
