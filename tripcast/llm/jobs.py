@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.archives import read_archives, write_archives
 from tripcast.llm.decontamination import find_leaks
 from tripcast.llm.fingerprints import fingerprint_edits
+from tripcast.llm.hard_negatives import mine_hard_negatives
 from tripcast.llm.jaccard import similar_documents
+from tripcast.llm.lexical_search import search
 from tripcast.llm.licenses import scan_licenses
 from tripcast.llm.packing import pack, token_pieces
 from tripcast.llm.quality import score_quality, train_quality_model
+from tripcast.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tripcast.llm.sharding import write_shards
 from tripcast.llm.storage import saved, share_package
 from tripcast.llm.token_store import read_token_shards, write_token_shards
@@ -121,3 +124,30 @@ def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited versions, compared with each other."""
     return fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+def run_lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-matching documents for every benchmark item."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def run_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for one in fifty embeddings; one in seven labels is moved to the next, as a wrong label is."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(rows.withColumn("label", moved), anchor=F.col("vec_id") % 50 == 0)
+
+
+def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of those spans, and all spans."""
+    found = scan_secrets(_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_pattern = F.filter("secrets", lambda s: s["kind"].isin(PATTERN_KINDS))
+    return found.select("doc_id", *[count(k) for k in PATTERN_KINDS],
+                        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
