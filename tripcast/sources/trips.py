@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.schemas import RAW_TRIPS, USED_TRIP_COLUMNS
+from tripcast.sources.footers import file_columns
 
 
 class TripSchemaError(ValueError):
@@ -45,16 +47,37 @@ def read_raw_trips(spark: SparkSession, paths: str | list[str],
     validate_trip_schema(df.schema, wanted)
     files = df.inputFiles()
     if len(files) > 1:
-        partitioned = set(df.columns) - set(spark.read.parquet(files[0]).columns)
-        in_files = [c for c in wanted if c not in partitioned]
-        with ThreadPool(16) as pool:
-            pool.map(lambda f: _validate_file(spark, f, in_files), files)
+        _validate_files(spark, files, wanted)
     return df.select(*wanted)
 
 
+def _validate_files(spark: SparkSession, files: list[str], columns: list[str]) -> None:
+    """Fail, naming column and file, unless every file has the columns itself or in its path."""
+    expected = {f.name: f.dataType.simpleString() for f in RAW_TRIPS.fields}
+    def problem(name: str) -> Column:
+        found = F.try_element_at("columns", F.lit(name))
+        wrong = F.when(found.isNull(), f"trip column {name!r} is missing").when(
+            found != expected[name], F.concat(F.lit(f"trip column {name!r} has type "), found,
+                                              F.lit(f", expected {expected[name]}")))
+        return F.when(~F.contains("path", F.lit(f"/{name}=")), wrong)
+
+    checked = file_columns(spark, files).select(
+        "path", F.col("columns").isNull().alias("unread"), F.coalesce(*map(problem, columns)).alias("problem")).where(
+        "unread OR problem IS NOT NULL").persist()
+    try:
+        bad = checked.where("NOT unread").orderBy("path").first()
+        if bad is not None:
+            raise TripSchemaError(f"{bad.problem} in {bad.path}")
+        # Files that only Spark can open are checked by its own reader.
+        with ThreadPool(16) as pool:
+            pool.map(lambda r: _validate_file(spark, r.path, columns), checked.where("unread").collect())
+    finally:
+        checked.unpersist()
+
+
 def _validate_file(spark: SparkSession, path: str, columns: list[str]) -> None:
     try:
-        validate_trip_schema(spark.read.parquet(path).schema, columns)
+        validate_trip_schema(spark.read.parquet(path).schema, [c for c in columns if f"/{c}=" not in path])
     except TripSchemaError as e:
         raise TripSchemaError(f"{e} in {path}") from None
 
