@@ -72,3 +72,19 @@ def test_command_line_lists_every_job():
     names = available_jobs()
     assert {"trip_metrics", "refresh_marts", "stream_weather_to_table", "read_zones_jdbc"} <= set(names)
     assert "until_drained" not in names
+
+
+def test_database_ranges_are_even_on_clustered_keys(spark):
+    from pyspark.sql import functions as F
+    from tripcast.sinks.jdbc import write_jdbc_table
+    from tripcast.sources.jdbc import read_jdbc_table
+    from tripcast.streaming.jobs import embedded_jdbc_url
+    url = embedded_jdbc_url()
+    keys = [*range(400), *[10 ** 12 + k for k in range(400)], None, None]
+    write_jdbc_table(spark.createDataFrame([(k,) for k in keys], "k bigint"), url, "clustered")
+    got = read_jdbc_table(spark, url, "clustered", "k", 8)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 102
+    assert sorted((r.k for r in got.collect()), key=lambda k: (k is None, k)) == keys
+    write_jdbc_table(spark.createDataFrame([(5,)] * 9, "k bigint"), url, "alike")
+    assert read_jdbc_table(spark, url, "alike", "k", 4).count() == 9

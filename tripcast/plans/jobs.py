@@ -20,7 +20,7 @@ from tripcast.operators.trips import (FACT_INPUT_COLUMNS, attach_zone_name, buil
                                       current_trips, dedupe_exact_rows, enrich_trips, stg_taxi)
 from tripcast.operators.weather import (classify_payloads, payload_record_columns,
                                         payload_rejects, quarantined_lines, snapshot_records)
-from tripcast.plans import marts, reports, weather_reports, zone_weather
+from tripcast.plans import marts, reports, trends, weather_reports, zone_weather
 from tripcast.plans.demand_forecast import forecast_zone_demand
 from tripcast.plans.fact_merge import create_fact_if_absent, merge_month, read_fact, write_fact
 from tripcast.plans.refresh import refresh_marts
@@ -470,6 +470,25 @@ def run_zone_demand_forecast(spark: SparkSession, tables_dir: str,
         _current(spark, tables_dir, ["tpep_pickup_datetime", "pickup_location_id"]), start)
 
 
+# --------------------------------------------------------------------------- changes over time
+
+
+def run_high_value_customer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who enter or leave the high-value customers with each monthly file."""
+    return trends.high_value_customer_changes(
+        _trips(spark, tables_dir, ["trip_id", "source_month", *FACT_INPUT_COLUMNS]), _customers(spark, tables_dir))
+
+
+def run_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour, pickups and the peak and mean number of trips under way at once."""
+    return trends.trips_under_way(_current(spark, tables_dir, ["tpep_pickup_datetime", "tpep_dropoff_datetime"]))
+
+
+def run_monthly_trip_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each numeric column of a monthly file has moved from the month before."""
+    return trends.monthly_trip_drift(_trips(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------- trips and weather
 
 
