@@ -4,13 +4,14 @@ import io
 import zipfile
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tripcast.llm.archives import read_archives, read_record, write_archives, zip_members
 from tripcast.llm.sharding import extendible_shards, write_shards
 from tripcast.llm.storage import saved
-from tripcast.llm.url_filter import Rule, judge_urls
+from tripcast.llm.url_filter import Rule, judge_urls, propagate
 
 PAGES = "page_id bigint, url string, html string, host string, digest string"
 
@@ -72,14 +73,35 @@ def test_rules_and_propagation(spark):
 
 def test_hosts_that_link_to_a_much_linked_blocked_host_are_blocked(spark):
     to = lambda *hosts: "".join(f'<a href="http://{h}/">l</a>' for h in hosts)
-    # Made-up hosts: 40 link to the blocked one only, and others link to some of them.
+    # Made-up hosts: 40 link to the blocked one only, others link to some of them.  Lists also
+    # link there; half of them are linked to by a trusted host, and nothing speaks for the others.
     rows = [(0, "http://bad.net/", to("fine0.com", "fine1.com"))]
     rows += [(k, f"http://farm{k}.com/", to("bad.net")) for k in range(1, 41)]
     rows += [(k, f"http://fan{k}.com/", to("farm1.com", "farm2.com")) for k in range(41, 50)]
-    rows += [(k, f"http://list{k}.com/", to("bad.net", *(f"fine{n}.com" for n in range(9)))) for k in range(50, 55)]
+    rows += [(k, f"http://list{k}.com/", to("bad.net", *(f"fine{n}.com" for n in range(9)))) for k in range(50, 56)]
+    rows += [(56, "http://good.org/", to("list53.com", "list54.com", "list55.com")), (57, "http://fine0.com/", "")]
     pages = spark.createDataFrame([(*r, "h", "d") for r in rows], PAGES)
-    got = {r.page_id: r.verdict for r in judge_urls(pages, [Rule("block", "net")]).collect()}
-    assert got == {k: "block" if k < 50 else "allow" for k in range(55)}
+    got = {r.page_id: r.verdict for r in judge_urls(pages, [Rule("block", "net"), Rule("allow", "org")]).collect()}
+    assert got == {k: "block" if k < 53 else "allow" for k in range(58)}
+
+
+def test_ranks_equal_page_rank_by_matrix(spark):
+    rng = np.random.default_rng(6)
+    n, damping = 30, 0.85
+    links = np.triu(rng.random((n, n)) < 0.1, 1) | (rng.random((n, n)) < 0.05)
+    np.fill_diagonal(links, False)
+    trusted, blocked = (rng.random(n) < 0.2).astype(float), (rng.random(n) < 0.2).astype(float)
+    edges = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in zip(*np.nonzero(links))], "source string, target string")
+    seeds = spark.createDataFrame([(f"h{k}", float(trusted[k]), float(blocked[k])) for k in range(n)],
+                                  "host string, trusted double, blocked double")
+
+    def rank(graph, start):
+        step = graph / np.maximum(graph.sum(axis=1, keepdims=True), 1)
+        return np.linalg.solve(np.eye(n) - damping * step.T, (1 - damping) * start)
+
+    got = {r.host: (r.trust, r.distrust) for r in propagate(seeds, edges, damping, 60).collect()}
+    trust, distrust = rank(links.astype(float), trusted), rank(links.T.astype(float), blocked)
+    assert np.allclose([got[f"h{k}"] for k in range(n)], np.stack([trust, distrust], axis=1), atol=1e-3)
 
 
 def test_shards_fit_their_limit(spark):

@@ -53,85 +53,74 @@ def apply_rules(hosts: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def host_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Host pairs (source, target) that vouch for each other's standing.
+    """Host pairs (source, target): the hosts that a host's pages link to, but for itself.
 
-    A host links to the hosts its pages' anchors name, and a host and the
-    nearest domain above it that is crawled too link to each other, since one
-    owner runs both.  A pair counts once however many pages link.
+    A pair counts once however many pages link.
     """
-    host = url_host(F.col(url))
     named = F.array_distinct(F.regexp_extract_all(F.col(html), F.lit(_LINK), F.lit(1)))
-    links = pages.select(host.alias("source"), F.explode(named).alias("target")).select(
-        "source", F.translate("target", _UPPER, _LOWER).alias("target"))
-    hosts = pages.select(host.alias("host")).where("host != ''").distinct()
-    labels = F.split("host", r"\.")
-    above = hosts.select(F.col("host").alias("source"), F.posexplode(F.transform(
-        F.sequence(F.lit(2), F.greatest(F.size(labels), F.lit(2))),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("_up", "target"))
-    owner = (above.join(hosts.withColumnRenamed("host", "target"), "target")
-             .groupBy("source").agg(F.min_by("target", "_up").alias("target")))
-    return (links.unionByName(owner)
-            .unionByName(owner.select(F.col("target").alias("source"), F.col("source").alias("target")))
-            .where("source != '' AND target != '' AND source != target").distinct())
+    links = pages.select(url_host(F.col(url)).alias("source"), F.explode(named).alias("target"))
+    return links.select("source", F.translate("target", _UPPER, _LOWER).alias("target")).where(
+        "source != '' AND target != '' AND source != target").distinct()
 
 
 def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
               rounds: int = 20) -> DataFrame:
-    """Trust and distrust of each host by personalised PageRank, from 0 to 1.
-
-    ``seeds`` has host, trusted and blocked, each from 0 to 1.  Distrust is the
-    chance that a surfer who starts at the host and follows its links ends on
-    a blocked seed, and trust the chance to end on a trusted seed when going
-    back along links; at each step the surfer gives up with a chance of
-    1 - ``damping``.  So a host that links to blocked hosts is suspect to the
-    share of its links that do, however many others link there too and however
-    large the graph is.  Seeds keep their own standing, and without any links
-    the scores are the seeds.  After ``rounds`` rounds at most
-    ``damping ** rounds`` of a value is outstanding.
+    """Trust and distrust of each host by personalised PageRank.
+
+    ``seeds`` has host, trusted and blocked, the weights a surfer starts with.  Trust
+    follows links: a host passes it on in equal shares to all hosts it links to.
+    Distrust goes against them, in equal shares to all hosts that link to the host.
+    Each step passes on ``damping`` of a value; what reaches a host without links
+    onwards ends there.  After ``rounds`` rounds at most ``damping ** rounds`` of the
+    starting weights is outstanding.
     """
-    flows = edges.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0).alias("along")).unionByName(
-        edges.select(F.col("source").alias("host"), F.col("target").alias("to"), F.lit(1).alias("along")))
+    flows = edges.select(F.col("source").alias("host"), F.col("target").alias("to"), F.lit(1).alias("along")).unionByName(
+        edges.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0).alias("along")))
     names = seeds.select("host").unionByName(flows.select("host")).distinct()
-    base = saved(names.join(seeds, "host", "left").na.fill(0.0, ["trusted", "blocked"]),
-                 "host-seeds")
-    degree = flows.groupBy("to", "along").agg(F.count(F.lit(1)).alias("links"))
-    flows = saved(flows.join(degree, ["to", "along"]), "host-links")
-    ranks = base.select("host", F.col("trusted").alias("trust"), F.col("blocked").alias("distrust"))
+    base = saved(names.join(seeds, "host", "left").na.fill(0.0, ["trusted", "blocked"]), "host-seeds")
+    degree = flows.groupBy("host", "along").agg(F.count(F.lit(1)).alias("links"))
+    flows = saved(flows.join(degree, ["host", "along"]), "host-links")
+    start = (1 - damping) * F.col("trusted"), (1 - damping) * F.col("blocked")
+    ranks = base.select("host", start[0].alias("trust"), start[1].alias("distrust"))
     for n in range(1, rounds + 1):
         share = F.lit(damping) / F.col("links")
         passed = ranks.join(flows, "host").groupBy(F.col("to").alias("host")).agg(
             F.sum(F.when(F.col("along") == 1, F.col("trust") * share).otherwise(0.0)).alias("_t"),
             F.sum(F.when(F.col("along") == 0, F.col("distrust") * share).otherwise(0.0)).alias("_d"))
         ranks = base.join(passed, "host", "left").select(
-            "host",
-            (F.col("trusted") + (1 - F.col("trusted")) * F.coalesce("_t", F.lit(0.0))).alias("trust"),
-            (F.col("blocked") + (1 - F.col("blocked")) * F.coalesce("_d", F.lit(0.0))).alias("distrust"))
+            "host", (start[0] + F.coalesce("_t", F.lit(0.0))).alias("trust"),
+            (start[1] + F.coalesce("_d", F.lit(0.0))).alias("distrust"))
         if n % 5 == 0 or n == rounds:
             ranks = saved(ranks, "host-ranks")  # keeps the plan short
     return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", url: str = "url",
-               html: str = "html", block_above: float = 0.3) -> DataFrame:
+               html: str = "html", block_above: float = 0.5) -> DataFrame:
     """A verdict for every page url: its rule's, else its host's by propagation.
 
-    A host is a trusted or blocked seed to the share of its pages that rules
-    allow or block, where an empty path counts as ``/``, and keeps at least that
-    much trust or distrust.  A host is blocked when its distrust exceeds its trust by
-    more than ``block_above``, else allowed; so a host that neither rules nor
-    links reach is allowed.  A null url, or one without ``://``, has an empty
-    host and path, fits no rule and is allowed.  Rows are kept as they are,
-    repeated ones too.
+    A host is a trusted or blocked seed if rules allow or block more than half of its
+    pages, where an empty path counts as ``/``.  A host is blocked when distrust makes up
+    more than ``block_above`` of its trust and distrust together.  Both shrink alike as
+    the graph grows, so the share does not.  A host that neither reaches is allowed.
+
+    A null url, or one without ``://``, has an empty host and path, fits no rule and
+    is allowed; a null html has no links.  Rows are kept as they are, repeated ones
+    too, and an empty table gives none.  Other columns are not read, whatever their names.
     """
     parsed = pages.select(F.col(page_id).alias("page_id"), url_host(F.col(url)).alias("host"),
                           url_path(F.col(url)).alias("path"))
     judged = apply_rules(parsed, rules)
-    share = lambda action: F.avg(F.when(F.col("action") == action, 1.0).otherwise(0.0))
+
+    def seed(action: str) -> Column:
+        share = F.avg(F.when(F.col("action") == action, 1.0).otherwise(0.0))
+        return F.when(share > 0.5, 1.0).otherwise(0.0)
+
     root = F.when(F.col("path") == "", "/").otherwise(F.col("path"))
     seeds = saved(apply_rules(parsed.withColumn("path", root), rules).where("host != ''").groupBy("host").agg(
-        share("allow").alias("trusted"), share("block").alias("blocked")), "url-seeds")
+        seed("allow").alias("trusted"), seed("block").alias("blocked")), "url-seeds")
     ranks = propagate(seeds, host_edges(pages, url, html))
-    verdict = F.coalesce("action", F.when(
-        F.col("distrust") - F.col("trust") > block_above, "block").otherwise("allow"))
+    suspect = F.col("distrust") > block_above * (F.col("trust") + F.col("distrust"))
+    verdict = F.coalesce("action", F.when(suspect, "block").otherwise("allow"))
     return judged.join(ranks, "host", "left").select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
