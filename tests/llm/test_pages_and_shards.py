@@ -136,3 +136,27 @@ def test_whole_documents_are_in_shard_files(spark, scratch, limit):
     assert all(sum(s) <= limit or len(s) == 1 for s in shards.values())
     files = list(Path(scratch, "shards").glob("shard=*/*.parquet"))
     assert len(files) == len(shards) and (len(shards) > 10 or limit > 2000)
+
+
+def test_shards_hold_documents_with_a_column_of_that_name(spark, scratch):
+    rows = [(k, "x" * 50, f"own{k}", k) for k in range(60)]
+    docs = saved(spark.createDataFrame(rows, "doc_id bigint, text string, Shard string, _size int"), "docs")
+    got = write_shards(docs, scratch + "/shards", 500)
+    assert sorted(tuple(r)[:4] for r in got.collect()) == rows
+    assert got.columns[4] == "shard_" and got.groupBy("shard_").count().where("count > 10").count() == 0
+
+
+def test_directory_splits_only_what_is_too_large(spark):
+    rows = [(k, k * 37 % 400) for k in range(500)]
+    frame = spark.createDataFrame(rows, "k bigint, n bigint")
+    bits = {r.k: format(r.h & (1 << 64) - 1, "064b") for r in frame.select("k", F.xxhash64("k").alias("h")).collect()}
+
+    def split(keys, depth, least):
+        if depth >= least and (sum(rows[k][1] for k in keys) <= 3000 or len(keys) == 1):
+            return {k: bits[k][:depth] for k in keys}
+        halves = [[k for k in keys if bits[k][depth] == b] for b in "01"]
+        return {k: s for half in halves if half for k, s in split(half, depth + 1, least).items()}
+
+    least = int(np.ceil(np.log2(sum(n for _, n in rows) / 3000)))
+    got = {r.k: r.shard for r in extendible_shards(frame, "k", "n", 3000).collect()}
+    assert got == split([k for k, _ in rows], 0, least)

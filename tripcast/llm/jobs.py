@@ -117,7 +117,7 @@ def run_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = saved(shards.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes"),
                                  "shard"), "shard-contents")
     totals = stored.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows"))
-    return stored.join(F.broadcast(totals), "shard").select(
+    return stored.join(totals, "shard").select(
         "doc_id", "bytes", "shard", "shard_bytes", "shard_rows")
 
 

@@ -16,6 +16,14 @@ def _bits(hashed: Column) -> Column:
     return F.lpad(F.bin(hashed), 64, "0")
 
 
+def free_name(columns: list[str], name: str) -> str:
+    """``name``, with underscores after it until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def extendible_shards(rows: DataFrame, key: str, size: str, limit: int, place: str | None = None) -> DataFrame:
     """Give every row a shard of at most ``limit`` bytes, named by hash-prefix bits.
 
@@ -66,28 +74,37 @@ def write_shards(docs: DataFrame, path: str, limit: int, key: str = "doc_id", te
     ``docs`` must be read from Parquet files: a row's file and number tell rows
     with one key apart.  The shards are planned over the texts' lengths alone.
     Every document then finds its shard in the directory, which has a row per
-    shard and is small enough to broadcast, so texts are shuffled once.  Each
-    shard is one Parquet file in a folder ``shard=<bits>`` below ``path``.
+    shard: Spark broadcasts it while it is below its size limit for that, and
+    joins on the first bits of the key beyond.  Each shard is one Parquet file
+    in a folder ``shard=<bits>`` below ``path``.
+
+    If the documents have a column ``shard`` already, it is kept, and the
+    shard's name goes to ``shard_``.  A null text has no bytes, repeated rows
+    are all kept, and no documents give no shards.
     """
+    name = free_name(docs.columns, "shard")
     place = F.struct("_metadata.file_path", "_metadata.row_index")
-    sizes = docs.select(key, F.octet_length(text).cast("bigint").alias("_bytes"), place.alias("_place"))
-    plan = extendible_shards(sizes, key, "_bytes", limit, "_place").select("shard").distinct()
-    directory = saved(plan.select("shard", F.split_part("shard", F.lit("+"), F.lit(1)).alias("_prefix"),
+    sizes = docs.select(F.col(key).alias("_key"), F.octet_length(text).cast("bigint").alias("_bytes"), place.alias("_place"))
+    plan = extendible_shards(sizes, "_key", "_bytes", limit, "_place").select("shard").distinct()
+    directory = saved(plan.select(F.col("shard").alias("_shard"), F.split_part("shard", F.lit("+"), F.lit(1)).alias("_prefix"),
                                   F.when(F.contains("shard", F.lit("+")), F.split_part(
                                       "shard", F.lit("+"), F.lit(2))).otherwise("").alias("_rest")),
                       "shard-names")
     # All shards have this many bits of the key, so it is what rows and shards can be joined by.
-    depth = directory.agg(F.min(F.length("_prefix"))).first()[0] or 0
+    depth, shards = directory.agg(F.min(F.length("_prefix")), F.count(F.lit(1))).first()
+    depth = depth or 0
     placed = docs.select(*docs.columns, _bits(F.xxhash64(key)).alias("_bits"),
                          _bits(F.xxhash64(place)).alias("_own")).join(
-        F.broadcast(directory), (F.substring("_bits", 1, depth) == F.substring("_prefix", 1, depth))
+        directory, (F.substring("_bits", 1, depth) == F.substring("_prefix", 1, depth))
         & F.col("_bits").startswith(F.col("_prefix")) & F.col("_own").startswith(F.col("_rest")))
-    (placed.select(*docs.columns, "shard").repartition("shard")
-     .write.partitionBy("shard").option("compression", "zstd").parquet(path))
+    # A task writes about four shards, however many there are.
+    (placed.select(*docs.columns, F.col("_shard").alias(name)).repartition(shards // 4 + 1, name)
+     .write.partitionBy(name).option("compression", "zstd").parquet(path))
     return read_shards(docs.sparkSession, path, docs.schema)
 
 
 def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The documents of written shards, with ``shard``."""
-    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("shard", T.StringType())])).parquet(path)
-    return stored.withColumn("shard", F.coalesce("shard", F.lit("")))  # a single shard has no bits
+    """The documents of written shards, with ``shard`` (``shard_`` if they have such a column)."""
+    name = free_name(schema.names, "shard")
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(name, T.StringType())])).parquet(path)
+    return stored.withColumn(name, F.coalesce(name, F.lit("")))  # a single shard has no bits
