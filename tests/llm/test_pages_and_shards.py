@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 import io
 import zipfile
@@ -36,6 +37,30 @@ def test_archives_round_trip(spark, scratch, least):
     assert read_archives(write_archives(pages.where("false"), scratch + "/none")).count() == 0
 
 
+def test_packages_of_other_writers(spark, scratch):
+    # A made-up package: two WARC files, other record types, a plain body, an index with keys and times.
+    def record(kind, name, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"warc-record-id: <urn:uuid:{name}>", *more,
+                f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    first = [record("warcinfo", "i", b"software: x\r\n"), record("request", "q", b"GET / HTTP/1.1\r\n\r\n", http),
+             record("response", "a", b"HTTP/1.1 200 OK\r\nServer:x\r\n\r\nhello", http, "WARC-Target-URI: http://a/")]
+    second = [record("response", "b", b"v=1", "Content-Type: text/dns"),
+              record("revisit", "c", b"HTTP/1.1 200 OK\r\n\r\n", http, "WARC-Refers-To: <urn:uuid:a>")]
+    line = 'a)/ 20200101000000 {"url": "http://a/", "offset": "%d", "length": "%d", "filename": "x.warc.gz"}'
+    with zipfile.ZipFile(scratch + "/p.wacz", "w") as z:
+        z.writestr("archive/x.warc.gz", b"".join(first))
+        z.writestr("archive/y.warc.gz", b"".join(second))
+        z.writestr("indexes/index.cdx.gz", gzip.compress((line % (len(first[0] + first[1]), len(first[2]))).encode()))
+    got = read_archives(spark.createDataFrame([(scratch + "/p.wacz",)], "path string"), block_bytes=7).collect()
+    assert [(r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload and bytes(r.payload)) for r in got] == [
+        ("urn:uuid:a", "response", None, 5, b"hello"), ("urn:uuid:b", "response", None, 3, b"v=1"),
+        ("urn:uuid:c", "revisit", "urn:uuid:a", None, None)]
+    assert read_record(scratch + "/p.wacz", url="http://a/")["payload"] == b"hello"
+
+
 class _File(io.BytesIO):
     def size(self):
         return len(self.getbuffer())

@@ -1,10 +1,13 @@
 """Web archives packaged in ZIP files, read by byte range.
 
-A package holds two stored members: ``archive/data.warc.gz`` with one gzip
-member per WARC record, and ``indexes/index.cdxj`` with a line per record that
-names its offset and length.  Because the members are stored uncompressed, a
+A package holds stored members: WARC files in ``archive/`` with one gzip member
+per record, and indexes in ``indexes/`` with a line per record that names its
+file, offset and length.  Because the members are stored uncompressed, a
 record is a byte range of the package: the reader parses the ZIP directory,
 adds the member's position and reads the range, without extracting anything.
+
+The writer makes one WARC file and one index per package.  The readers also
+take packages of other writers, with several of either.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 import json
 import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote, unquote
@@ -170,62 +174,118 @@ def zip_members(f) -> dict[str, tuple[int, int]]:
     return members
 
 
-def parse_record(data: bytes) -> dict:
-    """Fields of one gzipped WARC record; a response's digest is checked."""
-    head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    body = rest[:int(fields["Content-Length"])]
-    http, _, payload = body.partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    response = fields["WARC-Type"] == "response"
-    if response and payload_digest(payload) != digest:
-        raise ValueError(f"payload of {fields['WARC-Record-ID']} does not have its digest")
-    uri = fields.get("WARC-Target-URI")
-    page = lambda name: fields[name][len("<urn:page:"):-1] if name in fields else None
-    return {"page_id": page("WARC-Record-ID") or None, "url": None if uri is None else unquote(uri),
-            "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
-            "payload_digest": digest, "payload_bytes": int(headers["Content-Length"]),
-            "payload": payload if response else None}
-
-
-def read_record(path: str, page: str) -> dict | None:
-    """The first record of a page, with range reads of the directory, index and record."""
+def _fields(head: bytes) -> dict[str, str]:
+    """Header lines after the first, by lower-case name."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
+def _record_name(value: str | None) -> str | None:
+    """A record id without its brackets, and without the prefix of this module's page ids."""
+    return None if value is None else value.strip("<>").removeprefix("urn:page:") or None
+
+
+def parse_record(record: bytes) -> dict | None:
+    """Fields of one WARC record; null if it is neither a response nor a revisit.
+
+    A response's SHA-1 is compared with the one it names, unless the record
+    says that it was truncated.  A revisit without the length or digest of its
+    payload has null there.
+    """
+    head, _, rest = record.partition(b"\r\n\r\n")
+    fields = _fields(head)
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    payload, headers = rest[:int(fields["content-length"])], {}
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        headers = _fields(http)
+    method, _, named = fields.get("warc-payload-digest", "").rpartition(":")
+    digest, length = named or None, headers.get("content-length")
+    if kind == "response":
+        digest, length = payload_digest(payload), len(payload)
+        if method == "sha1" and named.upper() != digest and "warc-truncated" not in fields:
+            raise ValueError(f"payload of {fields.get('warc-record-id')} does not have its digest")
+    uri = fields.get("warc-target-uri")
+    return {"page_id": _record_name(fields.get("warc-record-id")),
+            "url": None if uri is None else unquote(uri.strip("<>")),
+            "record_type": kind, "refers_to": _record_name(fields.get("warc-refers-to")),
+            "payload_digest": digest, "payload_bytes": None if length is None else int(length),
+            "payload": payload if kind == "response" else None}
+
+
+def _index_entries(f, members: dict[str, tuple[int, int]]) -> Iterator[dict]:
+    """Entries of all indexes: the JSON object of each line, whatever key and time come before it."""
+    for name, (at, length) in members.items():
+        if name.startswith("indexes/") and name.endswith((".cdxj", ".cdx", ".cdx.gz")):
+            f.seek(at)
+            data = f.read(length)
+            for line in (gzip.decompress(data) if name.endswith(".gz") else data).splitlines():
+                if b"{" in line and not line.startswith(b"!"):  # such lines describe the index
+                    yield json.loads(line[line.index(b"{"):])
+
+
+def read_record(path: str, page: str | None = None, url: str | None = None) -> dict | None:
+    """The first record of a page id or of a url, with range reads of the directory, indexes and record.
+
+    Page ids stand only in the indexes of this module's packages.
+    """
     with open_file(path) as f:
         members = zip_members(f)
-        at, length = members[INDEX_MEMBER]
-        f.seek(at)
-        for line in f.read(length).splitlines():
-            entry = json.loads(line)
-            if entry["id"] == page:
-                f.seek(members[WARC_MEMBER][0] + entry["offset"])
-                return parse_record(f.read(entry["length"]))
+        for entry in _index_entries(f, members):
+            if entry.get("id") == page if page is not None else entry.get("url") == url:
+                name = entry.get("filename", WARC_MEMBER)
+                f.seek(members[name if name in members else f"archive/{name}"][0] + int(entry["offset"]))
+                return parse_record(gzip.decompress(f.read(int(entry["length"]))))
     return None
 
 
-def read_archives(packages: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
-    """Every record of the packages named in ``path``.
+def _gzip_members(f, at: int, length: int, block_bytes: int) -> Iterator[bytes]:
+    """Each gzip member of a byte range, one at a time."""
+    f.seek(at)
+    end, data, parts, member = at + length, b"", [], zlib.decompressobj(31)
+    while True:
+        if not data:
+            data = f.read(min(block_bytes, end - f.tell()))
+            if not data:
+                break
+        parts.append(member.decompress(data))
+        data = member.unused_data
+        if member.eof:
+            yield b"".join(parts)
+            parts, member = [], zlib.decompressobj(31)
+    if any(parts):
+        raise ValueError("the last record is cut off")
+
+
+def read_archives(packages: DataFrame, block_bytes: int = 64 << 10) -> DataFrame:
+    """Every response and revisit in the packages named in ``path``.
 
-    Each package is read by one task in ranges of whole records of about
-    ``block_bytes``.  Ids are text; a revisit has its payload's digest and
-    size but no payload.
+    Each package is read by one task, in ranges of ``block_bytes``, through all
+    of its stored WARC files; records of other types are passed over.  Ids are
+    text; a revisit has its payload's digest and size but no payload.  A task
+    holds one batch of records, of 8 MiB or one longer record.  No packages
+    give no rows, and a package named twice is read twice.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [c.split()[0] for c in RECORDS.split(", ")]
+        frame = lambda rows: pd.DataFrame(rows, columns=names).astype({"payload_bytes": "Int64"})
         for path in (p for batch in batches for p in batch["path"]):
             with open_file(path) as f:
-                members = zip_members(f)
-                at, length = members[INDEX_MEMBER]
-                f.seek(at)
-                index = [json.loads(line) for line in f.read(length).splitlines()]
-                start, first = members[WARC_MEMBER][0], 0
-                for k, entry in enumerate(index):
-                    begin, end = index[first]["offset"], entry["offset"] + entry["length"]
-                    if end - begin >= block_bytes or k == len(index) - 1:
-                        f.seek(start + begin)
-                        block = f.read(end - begin)
-                        yield pd.DataFrame([parse_record(
-                            block[e["offset"] - begin:e["offset"] - begin + e["length"]])
-                            for e in index[first:k + 1]])
-                        first = k + 1
+                rows, held = [], 0
+                for name, (at, length) in zip_members(f).items():
+                    if not name.endswith(".warc.gz"):
+                        continue
+                    for data in _gzip_members(f, at, length, block_bytes):
+                        record = parse_record(data)
+                        if record is not None:
+                            rows.append(record)
+                            held += len(data)
+                        if held >= 8 << 20:
+                            yield frame(rows)
+                            rows, held = [], 0
+                if rows:
+                    yield frame(rows)
 
     return one_task_each(packages.select("path")).mapInPandas(read, RECORDS)
