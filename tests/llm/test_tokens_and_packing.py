@@ -93,3 +93,15 @@ def test_plan_places_all_lengths(counts):
             for n, _, times, s, o in plan_slots(counts, 20) for k in range(times)]
     assert Counter(r.length for r in rows) == Counter(counts)
     check_packed(rows, 20)
+
+
+@given(st.dictionaries(st.integers(1, 20), st.integers(1, 30), max_size=12))
+def test_plan_needs_no_more_sequences_than_best_fit_piece_by_piece(counts):
+    rooms = []
+    for n in sorted(Counter(counts).elements(), reverse=True):
+        fitting = [r for r in rooms if r >= n]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else 20) - n)
+    planned = {s + k for _, _, times, s, _ in plan_slots(counts, 20) for k in range(times)}
+    assert len(planned) <= len(rooms)

@@ -87,11 +87,18 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
             first, n = room[space].pop()
             if not room[space]:
                 rooms.pop(k)
-            used = min(n, left)
-            slots.append((length, rank, used, first, capacity - space))
+            # A sequence just used has the least room, so it is filled before the next one.
+            each = space // length
+            full = min(n, left // each)
+            last = left - full * each if full < n else 0
+            for sequence, times, depth in ((first, full, each), (first + full, 1, last)):
+                if times and depth:
+                    slots += [(length, rank + k * times, times, sequence, capacity - space + k * length)
+                              for k in range(depth)]
+                    add(space - depth * length, sequence, times)
+                    rank, left = rank + times * depth, left - times * depth
+            used = full + (last > 0)
             add(space, first + used, n - used)
-            add(space - length, first, used)
-            rank, left = rank + used, left - used
     return slots
 
 
