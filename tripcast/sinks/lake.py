@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession, open_files: int = 4) -> Iterator[None]:
+    """Write by partition without sorting each task's rows first.
+
+    A task keeps a file open for each of up to ``open_files`` partitions, and sorts
+    only the rows left once it meets more.  So its memory doesn't grow with its rows.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(open_files))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def land_monthly_trips(trips: DataFrame, path: str, month_column: str = "source_month",
                        rows_per_file: int | None = None) -> None:
     """Land trip rows partitioned by the monthly file they came in.
@@ -29,10 +50,11 @@ def land_monthly_trips(trips: DataFrame, path: str, month_column: str = "source_
             F.sum(F.ceil(F.col("count") / rows_per_file))).first()[0]
         every = [F.xxhash64(*[F.col(c) for c in trips.columns])]
         trips = trips.repartitionByRange(max(1, months or 1), F.col(month_column), *every)
-    (trips.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(month_column)
-     .parquet(path))
+    with unsorted_partitions(trips.sparkSession):
+        (trips.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(month_column)
+         .parquet(path))
 
 
 def read_landed_trips(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
