@@ -29,7 +29,7 @@ from tripcast.schemas import (FACT_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIPS, WEATHER
 from tripcast.session import new_work_dir
 from tripcast.sinks.jdbc import write_jdbc_table
 from tripcast.sinks.lake import (land_monthly_trips, materialize_table, read_landed_trips,
-                                 register_view, write_json_lines)
+                                 register_view, unsorted_partitions, write_json_lines)
 from tripcast.sources import read_table, table_files_pattern, table_path
 from tripcast.sources.jdbc import read_jdbc_table
 from tripcast.sources.trips import read_all_trip_columns, read_raw_trips
@@ -122,7 +122,8 @@ def run_validate_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     checked = reports.validate_raw_trips(_trips(spark, tables_dir))
     path = new_work_dir(spark, "validate") + "/validated_trips"
-    checked.select(*RAW_TRIP_COLUMNS, "reasons", "valid").write.partitionBy("valid").parquet(path)
+    with unsorted_partitions(spark):
+        checked.select(*RAW_TRIP_COLUMNS, "reasons", "valid").write.partitionBy("valid").parquet(path)
     stored = T.StructType(list(RAW_TRIPS.fields) + [
         T.StructField("reasons", T.ArrayType(T.StringType())),
         T.StructField("valid", T.BooleanType())])
