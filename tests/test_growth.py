@@ -4,6 +4,8 @@ from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 
+from tripcast.operators.trips import build_trip_fact
+from tripcast.plans import fact_merge
 from tripcast.plans.jobs import run_land_monthly_trips, run_validate_raw_trips
 from tripcast.sources import read_table
 
@@ -25,3 +27,17 @@ def test_trips_are_written_by_partition_without_a_sort(spark, data_dir, scratch)
         assert "Sort" in spark.sql(insert).first()[0]
     finally:
         spark.sql("DROP TABLE by_month")
+
+
+def test_a_merge_shuffles_stored_and_new_trips_once(spark, data_dir, scratch):
+    trips, zones = (read_table(spark, f"{data_dir}/sf0.001", n) for n in ("taxi_trips", "taxi_zones"))
+    path, write, plans = scratch + "/fact", fact_merge._write_buckets, []
+    fact_merge.write_fact(build_trip_fact(trips.where("source_month < '2023-03'"), zones, with_month=True), path)
+
+    def planned(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(rows, *args)
+
+    with mock.patch.object(fact_merge, "_write_buckets", planned):
+        fact_merge.merge_month(spark, path, trips.where("source_month = '2023-03'"), zones)
+    assert plans[0].split("Union")[0].count("Exchange") == 1
