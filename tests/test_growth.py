@@ -2,10 +2,13 @@
 
 from unittest import mock
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tripcast.operators.trips import build_trip_fact
 from tripcast.plans import fact_merge
+from tripcast.plans.duration_model import fit_and_score, is_held_out, rounded_distances
 from tripcast.plans.jobs import run_land_monthly_trips, run_validate_raw_trips
 from tripcast.sources import read_table
 
@@ -41,3 +44,31 @@ def test_a_merge_shuffles_stored_and_new_trips_once(spark, data_dir, scratch):
     with mock.patch.object(fact_merge, "_write_buckets", planned):
         fact_merge.merge_month(spark, path, trips.where("source_month = '2023-03'"), zones)
     assert plans[0].split("Union")[0].count("Exchange") == 1
+
+
+def test_the_duration_model_trains_on_one_row_for_equal_trips(spark):
+    trips = spark.range(600).selectExpr(
+        "id AS trip_id", "id % 3 AS pickup_location_id", "1L AS payment_type", "double(1 + id % 2) AS trip_distance",
+        "TIMESTAMP_NTZ '2023-05-01 08:00:00' AS tpep_pickup_datetime",
+        "TIMESTAMP_NTZ '2023-05-01 08:10:00' + make_dt_interval(0, 0, int(id % 6), int(id % 5)) AS tpep_dropoff_datetime")
+    fit, seen = GBTRegressor.fit, []
+
+    def counted(self, rows):
+        seen.append(rows.agg(F.count("*"), F.sum("weight")).first())
+        return fit(self, rows)
+
+    with mock.patch.object(GBTRegressor, "fit", counted):
+        scored = fit_and_score(trips, max_iter=1, max_depth=4)
+    assert tuple(seen[0]) == (6, 600 - scored.count())
+    learned = trips.where(~is_held_out()).groupBy((F.col("trip_id") % 6).alias("k")).agg(
+        F.avg(600 + F.col("trip_id") % 6 * 60 + F.col("trip_id") % 5).alias("mean"))
+    off = scored.join(learned, F.col("trip_id") % 6 == F.col("k")).agg(F.max(F.abs(F.col("predicted_duration") - F.col("mean"))))
+    assert off.first()[0] < 1e-6
+
+
+def test_many_distances_are_rounded_to_as_many_as_a_tree_tells_apart(spark):
+    trips = spark.range(5000).selectExpr("id", "id / 100 AS exact", "id / 100 AS trip_distance")
+    rounded = rounded_distances(trips, 500)
+    distances, off = rounded.agg(F.countDistinct("trip_distance"), F.max(F.abs(F.col("trip_distance") - F.col("exact")))).first()
+    assert 400 <= distances <= 500 and off < 0.2
+    assert rounded_distances(trips, 500, max_distances=5000).where("trip_distance != exact").isEmpty()
