@@ -36,6 +36,15 @@ def test_odd_texts_encode_like_one_call(encoder):
     assert encoder.encode(ODD) == [encoder.encode_whole(t) if t else b"" for t in ODD]
 
 
+def test_the_library_starts_no_threads_unless_asked_to(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    TextEncoder(path(VOCABULARIES[0]))
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    TextEncoder(path(VOCABULARIES[0]))
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "true"
+
+
 @pytest.fixture()
 def docs(spark):
     # Made-up rows: odd texts, a repeated row, a row without an id, and clashing column names.

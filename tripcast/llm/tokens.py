@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import unicodedata
@@ -45,6 +46,8 @@ class TextEncoder:
     """
 
     def __init__(self, vocabulary: str, max_words: int = 900_000):
+        # Spark's tasks already use all cores; threads of the library would only take time from them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True
